@@ -469,10 +469,11 @@ def publish_report(
     spark: SparkSession,
     source_dir: str,
     as_of: _dt.date = DEFAULT_REPORT_DATE,
-    target: str = _reports.ReportTargets.summary,
+    target: str | None = None,
 ) -> DataFrame:
-    """Replace ``target`` with the summary report and return the rows read back."""
+    """Replace ``target`` (default: the summary report folder) with the summary, read back."""
     summary = _reports.summary_report(_ledger_of(spark, source_dir, as_of))
+    target = target or _reports.default_targets(spark).summary
     return _publish_report(summary, target, SUMMARY_HEADERS)
 
 
@@ -480,7 +481,7 @@ def publish_closed_loop_reports(
     spark: SparkSession,
     source_dir: str,
     as_of: _dt.date | None = DEFAULT_REPORT_DATE,
-    targets: _reports.ReportTargets = _reports.ReportTargets(),
+    targets: _reports.ReportTargets | None = None,
 ) -> DataFrame:
     """Build the ledger once and replace the summary and both detail report tables."""
     day = _as_of_date(spark, as_of)

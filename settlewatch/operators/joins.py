@@ -15,7 +15,7 @@ from ..config import DEFAULT_CONFIG, Config
 
 def restrict_to_scope(feed: DataFrame, scope: DataFrame, key: str = "invoice_id") -> DataFrame:
     """Feed rows whose key appears in ``scope``, each once however many scope rows match."""
-    return feed.join(scope.select(key), on=key, how="left_semi")
+    return feed.join(scope.select(key), on=key, how="left_semi").select(*feed.columns)
 
 
 def attach_errors(closes: DataFrame, errors: DataFrame) -> DataFrame:

@@ -61,16 +61,31 @@ def provider_report(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataF
 class ReportTargets:
     """Where the three reports go: catalog table names, or folders (any name with a slash)."""
 
-    summary: str = "report_summary"
-    customer_detail: str = "report_customer_detail"
-    provider_detail: str = "report_provider_detail"
+    summary: str
+    customer_detail: str
+    provider_detail: str
+
+    @classmethod
+    def under(cls, folder: str) -> ReportTargets:
+        """The three reports as folders ``summary``, ``customer_detail``, ``provider_detail``."""
+        root = folder.rstrip("/")
+        return cls(f"{root}/summary", f"{root}/customer_detail", f"{root}/provider_detail")
+
+
+def default_targets(spark: SparkSession) -> ReportTargets:
+    """Report folders under the session's warehouse location.
+
+    Folders are replaced by path, so a rerun overwrites them whether or not the session's
+    catalog remembers an earlier run.
+    """
+    return ReportTargets.under(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/reports")
 
 
 def publish_closed_loop_reports(
     spark: SparkSession,
     sources: Sources,
     as_of: _dt.date,
-    targets: ReportTargets = ReportTargets(),
+    targets: ReportTargets | None = None,
     config: Config = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Build the ledger once for ``as_of`` and replace the three report tables.
@@ -80,6 +95,7 @@ def publish_closed_loop_reports(
     cuts the lineage the three writes share (a lost executor recomputes from the checkpoint,
     not from the feeds). Returns one row per written table with the rows it holds.
     """
+    targets = targets or default_targets(spark)
     checkpoint_dir(spark)
     ledger = issue_ledger(sources, as_of, config, validate=True).checkpoint(eager=True)
     plan = (

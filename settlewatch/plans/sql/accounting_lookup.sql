@@ -1,0 +1,2 @@
+WITH {ledger_steps}
+SELECT * FROM chains

@@ -1,0 +1,2 @@
+WITH {ledger_steps}
+SELECT invoice_id, issue_category, issue_owner, days_past_due, days_since_forwarded, check_number, issue_details FROM aged

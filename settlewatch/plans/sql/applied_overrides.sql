@@ -1,0 +1,8 @@
+WITH {ledger_steps}
+SELECT DISTINCT b.invoice_id, b.issue_owner AS owner_before, b.issue_category,
+       o.owner_override AS owner_after, o.reviewed_by, o.reviewed_at,
+       NOT coalesce(b.days_past_due < 2 AND b.issue_category IN (
+         '824A Accept 824B Not Received', '824B Validation Error', '824B Not Loaded'), false)
+         AS kept_in_ledger
+FROM base b
+JOIN latest_ovr o ON o.invoice_id = b.invoice_id AND o.issue_category = b.issue_category

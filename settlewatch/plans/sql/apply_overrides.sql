@@ -1,0 +1,2 @@
+WITH {ledger_steps}
+SELECT invoice_id, issue_category, issue_owner, review_remarks, reviewed_by, reviewed_at, check_number, issue_details FROM overridden

@@ -1,0 +1,2 @@
+WITH {ledger_steps}
+SELECT invoice_id, forwarded_file, post_file, result_type, post_error, close_file, check_number, close_error FROM corr

@@ -1,0 +1,68 @@
+WITH {ledger_steps},
+detail AS (
+  SELECT carrier,
+       currency,
+       issue_category,
+       issue_details,
+       days_past_due,
+       days_since_forwarded,
+       forwarded_invoice_id,
+       invoice_key,
+       business_unit,
+       account_number,
+       vendor_number,
+       company_code,
+       amount,
+       strftime(due_date, '%m-%d-%Y') AS due_date,
+       strftime(forwarded_date, '%m-%d-%Y') AS forwarded_date,
+       forwarded_info,
+       post_received,
+       strftime(post_date, '%m-%d-%Y') AS post_date,
+       post_action,
+       booking_key,
+       post_info,
+       close_received,
+       check_number,
+       strftime(close_date, '%m-%d-%Y') AS close_date,
+       close_info,
+       invoice_id,
+       payment_state,
+       review_remarks,
+       reviewed_by,
+       reviewed_at
+  FROM aged
+  WHERE issue_owner = 'Customer'
+)
+SELECT * FROM detail
+UNION ALL
+SELECT 'No Records' AS carrier,
+       CAST(NULL AS VARCHAR) AS currency,
+       CAST(NULL AS VARCHAR) AS issue_category,
+       CAST(NULL AS VARCHAR) AS issue_details,
+       CAST(NULL AS INTEGER) AS days_past_due,
+       CAST(NULL AS INTEGER) AS days_since_forwarded,
+       '' AS forwarded_invoice_id,
+       CAST(NULL AS VARCHAR) AS invoice_key,
+       CAST(NULL AS VARCHAR) AS business_unit,
+       CAST(NULL AS VARCHAR) AS account_number,
+       CAST(NULL AS VARCHAR) AS vendor_number,
+       CAST(NULL AS VARCHAR) AS company_code,
+       CAST(NULL AS DECIMAL(19,4)) AS amount,
+       CAST(NULL AS VARCHAR) AS due_date,
+       CAST(NULL AS VARCHAR) AS forwarded_date,
+       CAST(NULL AS VARCHAR) AS forwarded_info,
+       CAST(NULL AS VARCHAR) AS post_received,
+       CAST(NULL AS VARCHAR) AS post_date,
+       CAST(NULL AS VARCHAR) AS post_action,
+       CAST(NULL AS VARCHAR) AS booking_key,
+       CAST(NULL AS VARCHAR) AS post_info,
+       CAST(NULL AS VARCHAR) AS close_received,
+       CAST(NULL AS VARCHAR) AS check_number,
+       CAST(NULL AS VARCHAR) AS close_date,
+       CAST(NULL AS VARCHAR) AS close_info,
+       '' AS invoice_id,
+       CAST(NULL AS VARCHAR) AS payment_state,
+       CAST(NULL AS VARCHAR) AS review_remarks,
+       CAST(NULL AS VARCHAR) AS reviewed_by,
+       CAST(NULL AS TIMESTAMP) AS reviewed_at
+WHERE NOT EXISTS (SELECT 1 FROM detail)

@@ -1,0 +1,2 @@
+WITH {ledger_steps}
+SELECT DISTINCT invoice_id, booking_key, business_unit, company_code, account_number, vendor_number FROM ledger

@@ -1,0 +1,9 @@
+WITH {ledger_steps}
+SELECT invoice_id, post_file, result_type, close_file, close_error,
+       CASE WHEN post_file IS NULL AND close_file IS NULL THEN 'No 824A OR 824B Received'
+            WHEN result_type = 'Reject' AND close_file IS NULL THEN '824A Received - Reject'
+            WHEN result_type = 'Accept' AND close_file IS NULL THEN '824A Accept 824B Not Received'
+            WHEN close_file IS NOT NULL AND close_error IS NOT NULL THEN '824B Validation Error'
+            WHEN close_file IS NOT NULL AND close_error IS NULL THEN '824B Not Loaded'
+       END AS issue_category
+FROM corr

@@ -1,0 +1,2 @@
+WITH {ledger_steps_own_isa}
+SELECT * FROM ledger

@@ -1,0 +1,9 @@
+WITH {ledger_steps}
+SELECT invoice_id, close_file, close_error,
+       CASE WHEN close_file IS NOT NULL AND close_error IS NOT NULL
+                 AND (starts_with(lower(close_error), 'invoice has multiple states')
+                      OR starts_with(lower(close_error), 'mismatch')) THEN 'Provider'
+            WHEN close_file IS NOT NULL AND close_error IS NULL THEN 'Provider'
+            ELSE 'Customer'
+       END AS issue_owner
+FROM corr

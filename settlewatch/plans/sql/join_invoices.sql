@@ -1,0 +1,6 @@
+WITH {ledger_steps}
+SELECT r.invoice_id, r.file_name, r.file_created_at, r.isa, r.transaction_key, r.request_currency,
+       i.carrier, i.due_at, i.invoice_key, i.amount, i.currency
+FROM req_max m
+JOIN payment_requests r ON r.feed_id = m.feed_id AND r.invoice_id = m.invoice_id
+JOIN inv_open i ON i.invoice_id = r.invoice_id

@@ -1,0 +1,59 @@
+WITH {ledger_steps},
+rows_checked AS (
+  SELECT * FROM ledger
+  UNION ALL
+  SELECT * FROM proj
+)
+SELECT DISTINCT * FROM (
+  SELECT invoice_id, 'carrier' AS column_name, 'null' AS problem FROM rows_checked WHERE carrier IS NULL
+  UNION ALL
+  SELECT invoice_id, 'carrier', 'too long' FROM rows_checked WHERE length(carrier) > 250
+  UNION ALL
+  SELECT invoice_id, 'issue_category', 'too long' FROM rows_checked WHERE length(issue_category) > 250
+  UNION ALL
+  SELECT invoice_id, 'issue_owner', 'too long' FROM rows_checked WHERE length(issue_owner) > 250
+  UNION ALL
+  SELECT invoice_id, 'issue_details', 'too long' FROM rows_checked WHERE length(issue_details) > 500
+  UNION ALL
+  SELECT invoice_id, 'invoice_id' AS column_name, 'null' AS problem FROM rows_checked WHERE invoice_id IS NULL
+  UNION ALL
+  SELECT invoice_id, 'invoice_id', 'too long' FROM rows_checked WHERE length(invoice_id) > 23
+  UNION ALL
+  SELECT invoice_id, 'invoice_key', 'too long' FROM rows_checked WHERE length(invoice_key) > 50
+  UNION ALL
+  SELECT invoice_id, 'currency', 'too long' FROM rows_checked WHERE length(currency) > 50
+  UNION ALL
+  SELECT invoice_id, 'forwarded_invoice_id' AS column_name, 'null' AS problem FROM rows_checked WHERE forwarded_invoice_id IS NULL
+  UNION ALL
+  SELECT invoice_id, 'forwarded_invoice_id', 'too long' FROM rows_checked WHERE length(forwarded_invoice_id) > 23
+  UNION ALL
+  SELECT invoice_id, 'payment_state', 'too long' FROM rows_checked WHERE length(payment_state) > 250
+  UNION ALL
+  SELECT invoice_id, 'forwarded_info', 'too long' FROM rows_checked WHERE length(forwarded_info) > 250
+  UNION ALL
+  SELECT invoice_id, 'post_received', 'too long' FROM rows_checked WHERE length(post_received) > 50
+  UNION ALL
+  SELECT invoice_id, 'post_action', 'too long' FROM rows_checked WHERE length(post_action) > 250
+  UNION ALL
+  SELECT invoice_id, 'post_info', 'too long' FROM rows_checked WHERE length(post_info) > 250
+  UNION ALL
+  SELECT invoice_id, 'close_received', 'too long' FROM rows_checked WHERE length(close_received) > 250
+  UNION ALL
+  SELECT invoice_id, 'check_number', 'too long' FROM rows_checked WHERE length(check_number) > 100
+  UNION ALL
+  SELECT invoice_id, 'close_info', 'too long' FROM rows_checked WHERE length(close_info) > 250
+  UNION ALL
+  SELECT invoice_id, 'business_unit', 'too long' FROM rows_checked WHERE length(business_unit) > 100
+  UNION ALL
+  SELECT invoice_id, 'company_code', 'too long' FROM rows_checked WHERE length(company_code) > 255
+  UNION ALL
+  SELECT invoice_id, 'account_number', 'too long' FROM rows_checked WHERE length(account_number) > 255
+  UNION ALL
+  SELECT invoice_id, 'vendor_number', 'too long' FROM rows_checked WHERE length(vendor_number) > 255
+  UNION ALL
+  SELECT invoice_id, 'booking_key', 'too long' FROM rows_checked WHERE length(booking_key) > 100
+  UNION ALL
+  SELECT invoice_id, 'review_remarks', 'too long' FROM rows_checked WHERE length(review_remarks) > 500
+  UNION ALL
+  SELECT invoice_id, 'reviewed_by', 'too long' FROM rows_checked WHERE length(reviewed_by) > 255
+) v

@@ -1,0 +1,2 @@
+WITH {ledger_steps}
+SELECT invoice_id, invoice_key, carrier, status, due_at, amount, currency FROM inv_open

@@ -1,0 +1,13 @@
+WITH {ledger_steps},
+everything AS (
+  SELECT carrier, currency, issue_category, issue_owner,
+         CAST(count(*) AS BIGINT) AS invoice_count,
+         CAST(sum(amount) AS DECIMAL(19, 4)) AS invoice_amount
+  FROM ledger
+  GROUP BY carrier, currency, issue_category, issue_owner
+)
+SELECT CAST(row_number() OVER (ORDER BY invoice_count DESC, carrier ASC NULLS LAST,
+                               currency ASC NULLS LAST, issue_category ASC NULLS LAST,
+                               issue_owner ASC NULLS LAST) AS BIGINT) AS position,
+       carrier, currency, issue_category, issue_owner, invoice_count, invoice_amount
+FROM everything

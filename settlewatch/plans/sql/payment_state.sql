@@ -1,0 +1,9 @@
+WITH {ledger_steps}
+SELECT invoice_id, post_file, result_type, close_file, close_error,
+       CASE WHEN post_file IS NULL AND close_file IS NULL THEN 'Forwarded'
+            WHEN result_type = 'Reject' AND close_file IS NULL THEN 'PostConfirmed-Reject'
+            WHEN result_type = 'Accept' AND close_file IS NULL THEN 'PostConfirmed-Accept'
+            WHEN close_file IS NOT NULL AND close_error IS NOT NULL THEN 'Payment Confirmed-824B Validation Error'
+            WHEN close_file IS NOT NULL AND close_error IS NULL THEN 'Payment Confirmed-824B Not Loaded'
+       END AS payment_state
+FROM corr

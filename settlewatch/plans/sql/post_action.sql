@@ -1,0 +1,7 @@
+WITH {ledger_steps}
+SELECT invoice_id, result_type, post_error, close_file,
+       CASE WHEN result_type = 'Reject' AND close_file IS NULL THEN result_type || ' - ' || post_error
+            WHEN result_type = 'Reject' AND close_file IS NOT NULL THEN 'Accept'
+            ELSE result_type
+       END AS post_action
+FROM corr

@@ -1,0 +1,32 @@
+WITH {ledger_steps}
+SELECT carrier,
+       currency,
+       issue_category,
+       issue_details,
+       days_past_due,
+       days_since_forwarded,
+       forwarded_invoice_id,
+       invoice_key,
+       business_unit,
+       account_number,
+       vendor_number,
+       company_code,
+       amount,
+       strftime(due_date, '%m-%d-%Y') AS due_date,
+       strftime(forwarded_date, '%m-%d-%Y') AS forwarded_date,
+       forwarded_info,
+       post_received,
+       strftime(post_date, '%m-%d-%Y') AS post_date,
+       post_action,
+       booking_key,
+       post_info,
+       close_received,
+       check_number,
+       strftime(close_date, '%m-%d-%Y') AS close_date,
+       close_info,
+       invoice_id,
+       payment_state,
+       review_remarks,
+       reviewed_by,
+       reviewed_at
+FROM ledger

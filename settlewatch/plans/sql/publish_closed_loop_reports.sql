@@ -1,0 +1,8 @@
+WITH {ledger_steps},
+cust AS (SELECT count(*) AS n FROM aged WHERE issue_owner = 'Customer'),
+prov AS (SELECT count(*) AS n FROM aged WHERE issue_owner = 'Provider')
+SELECT 'summary' AS report, CAST(count(*) AS BIGINT) AS row_count FROM summary
+UNION ALL
+SELECT 'customer_detail', CAST(greatest(n, 1) AS BIGINT) FROM cust
+UNION ALL
+SELECT 'provider_detail', CAST(greatest(n, 1) AS BIGINT) FROM prov

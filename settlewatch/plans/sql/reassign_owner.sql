@@ -1,0 +1,2 @@
+WITH {ledger_steps}
+SELECT invoice_id, issue_category, issue_owner, check_number, issue_details FROM base

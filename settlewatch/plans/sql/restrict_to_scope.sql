@@ -1,0 +1,2 @@
+WITH {ledger_steps}
+SELECT * FROM post_confirmations WHERE invoice_id IN (SELECT invoice_id FROM scope)

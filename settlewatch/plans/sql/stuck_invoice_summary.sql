@@ -1,0 +1,9 @@
+WITH {ledger_steps}
+SELECT carrier, currency, issue_category, issue_owner,
+       CAST(count(*) AS BIGINT) AS invoice_count,
+       CAST(sum(amount) AS DECIMAL(19, 4)) AS invoice_amount
+FROM base
+WHERE NOT coalesce(days_past_due < 2 AND issue_category IN (
+        '824A Accept 824B Not Received', '824B Validation Error', '824B Not Loaded'), false)
+  AND days_since_forwarded > 5
+GROUP BY carrier, currency, issue_category, issue_owner

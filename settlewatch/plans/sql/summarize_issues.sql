@@ -1,0 +1,6 @@
+WITH {ledger_steps}
+SELECT carrier, currency, issue_category, issue_owner,
+       CAST(count(*) AS BIGINT) AS invoice_count,
+       CAST(sum(amount) AS DECIMAL(19, 4)) AS invoice_amount
+FROM ledger
+GROUP BY carrier, currency, issue_category, issue_owner

@@ -1,0 +1,16 @@
+WITH {ledger_steps}
+SELECT o.invoice_id, o.issue_category, o.owner_override, o.review_remarks, o.reviewed_by,
+       o.reviewed_at,
+       CASE WHEN EXISTS (SELECT 1 FROM base b WHERE b.invoice_id = o.invoice_id
+                                               AND b.issue_category = o.issue_category)
+            THEN 'superseded' ELSE 'stale category' END AS status
+FROM ovr o
+WHERE o.invoice_id IN (SELECT invoice_id FROM base)
+  AND NOT EXISTS (
+    SELECT 1 FROM latest_ovr w
+    WHERE w.invoice_id IS NOT DISTINCT FROM o.invoice_id
+      AND w.issue_category IS NOT DISTINCT FROM o.issue_category
+      AND w.owner_override IS NOT DISTINCT FROM o.owner_override
+      AND w.review_remarks IS NOT DISTINCT FROM o.review_remarks
+      AND w.reviewed_by IS NOT DISTINCT FROM o.reviewed_by
+      AND w.reviewed_at IS NOT DISTINCT FROM o.reviewed_at)

@@ -1,0 +1,4 @@
+WITH {ledger_steps}
+SELECT invoice_id, issue_category, issue_owner, review_remarks, reviewed_by, reviewed_at
+FROM aged
+WHERE issue_owner IS NULL OR issue_owner NOT IN ('Provider', 'Customer')

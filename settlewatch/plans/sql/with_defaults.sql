@@ -1,0 +1,5 @@
+WITH {ledger_steps}
+SELECT invoice_id, '' AS business_unit, '' AS company_code, '' AS account_number,
+       '' AS vendor_number, '' AS booking_key, '' AS review_remarks, '' AS reviewed_by,
+       CAST(NULL AS TIMESTAMP) AS reviewed_at
+FROM scope
