@@ -65,10 +65,17 @@ def with_defaults(df: DataFrame) -> DataFrame:
 
 
 def correlated_feeds(sources: Sources, as_of: _dt.date, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Each scope row paired with every surviving 824A and latest 824B row of its invoice."""
+    """Each scope row paired with every surviving 824A and latest 824B row of its invoice.
+
+    The feeds are cut by the open, past-due invoices (a filtered invoice scan) rather than by
+    the scope itself: that set contains the scope, every invoice's messages are kept or dropped
+    whole, and the final left joins from the scope drop the rest. The scope is then computed
+    once, and each feed branch needs no second pass over the payment requests.
+    """
     scope = forwarded_past_due(sources, as_of, config)
-    posts = effective_post_confirmations(sources, scope, config)
-    closes = effective_close_confirmations(sources, scope)
+    candidates = open_past_due(sources.invoices, as_of, config).select("invoice_id", "amount")
+    posts = effective_post_confirmations(sources, candidates, config)
+    closes = effective_close_confirmations(sources, candidates)
     return correlate_feeds(scope, posts, closes)
 
 

@@ -89,7 +89,8 @@ def effective_post_confirmations(
     """Surviving 824A rows of the scope: latest per result type, rejects overruled.
 
     Latest per invoice and canonical result type first (map-side reduced), then the scope cut,
-    then any other type, even null or older, beats a reject of the same invoice.
+    then any other type, even null or older, beats a reject of the same invoice. ``scope`` only
+    needs an ``invoice_id`` column; every invoice's rows are kept or dropped together.
     """
     posts = sources.post_confirmations.where(F.col("invoice_id").isNotNull())
     latest = latest_per_key(posts, ["invoice_id", "result_type"])
@@ -100,7 +101,8 @@ def effective_post_confirmations(
 def effective_close_confirmations(sources: Sources, scope: DataFrame) -> DataFrame:
     """Latest 824B row per in-scope invoice and check, with every error on its file.
 
-    Carries the invoice's amount. Paid and invoiced amounts are deliberately not compared.
+    Carries the invoice's amount, so ``scope`` needs ``invoice_id`` and ``amount``. Paid and
+    invoiced amounts are deliberately not compared.
     """
     closes = sources.close_confirmations.where(F.col("invoice_id").isNotNull())
     latest = latest_per_key(closes, ["invoice_id", "check_number"])
