@@ -27,6 +27,7 @@ from .plans import reports as _reports
 from .plans import scope as _scope
 from .schemas import SOURCE_NAMES, SUMMARY_HEADERS
 from .session import as_of_date as _as_of_date
+from .session import checkpoint_dir as _checkpoint_dir
 from .sources import publish_report as _publish_report
 from .sources import read_sources, scan_source as _scan_source
 from .streaming import issue_ledger as _stream_ledger
@@ -51,6 +52,16 @@ def _ledger_of(spark, source_dir, as_of, config=DEFAULT_CONFIG) -> DataFrame:
     return _ledger.issue_ledger(_sources(spark, source_dir, config), as_of, config)
 
 
+def _checkpointed_ledger(spark, source_dir, as_of, config=DEFAULT_CONFIG) -> DataFrame:
+    """The validated ledger, computed once and cut from its lineage in the checkpoint folder.
+
+    Detail reports read the ledger twice (rows, and whether there are any); reading a
+    checkpoint keeps that to one computation, and a lost executor recomputes from it.
+    """
+    _checkpoint_dir(spark)
+    return _ledger_of(spark, source_dir, as_of, config).checkpoint(eager=True)
+
+
 # --- sources, scalar helpers -------------------------------------------------------------
 
 
@@ -218,7 +229,8 @@ def effective_close_confirmations(
 ) -> DataFrame:
     """Latest 824B rows per in-scope invoice and check, with their errors."""
     src = _sources(spark, source_dir)
-    return _scope.effective_close_confirmations(src, _scope.forwarded_past_due(src, as_of))
+    scope = _scope.forwarded_past_due(src, as_of)
+    return _scope.effective_close_confirmations(src, scope.select("invoice_id", "amount").distinct())
 
 
 def attach_errors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -419,12 +431,12 @@ def stuck_invoice_summary(
 
 def customer_report(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Detail report of the customer's stuck invoices."""
-    return _reports.customer_report(_ledger_of(spark, source_dir, as_of))
+    return _reports.customer_report(_checkpointed_ledger(spark, source_dir, as_of))
 
 
 def provider_report(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Detail report of the provider's stuck invoices."""
-    return _reports.provider_report(_ledger_of(spark, source_dir, as_of))
+    return _reports.provider_report(_checkpointed_ledger(spark, source_dir, as_of))
 
 
 def with_empty_placeholder(
@@ -434,7 +446,7 @@ def with_empty_placeholder(
     owner: str = DEFAULT_CONFIG.customer,
 ) -> DataFrame:
     """Detail report of one owner, with a 'No Records' row when nothing qualifies."""
-    return _reports.detail_report(_ledger_of(spark, source_dir, as_of), owner)
+    return _reports.detail_report(_checkpointed_ledger(spark, source_dir, as_of), owner)
 
 
 def unrouted_issues(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -458,7 +470,7 @@ def order_summary(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAUL
 
 def order_detail(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Customer detail rows with their 1-based position in report order."""
-    detail = _reports.customer_report(_ledger_of(spark, source_dir, as_of))
+    detail = _reports.customer_report(_checkpointed_ledger(spark, source_dir, as_of))
     ranked = _reporting.with_position(detail, _reporting.detail_order())
     return ranked.select(
         "position", "carrier", "days_past_due", "invoice_id", "check_number", "issue_details", "post_action"

@@ -63,17 +63,18 @@ def project_detail(ledger: DataFrame) -> DataFrame:
 def with_empty_placeholder(report: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Append one 'No Records' row when ``report`` is empty; otherwise leave it unchanged.
 
-    The emptiness test is a distributed aggregate, so nothing is collected to decide it. It
-    counts a struct of every column, which keeps the same columns alive as the report itself:
-    both branches then read identical shuffles, which Spark runs once and reuses.
+    The emptiness test is a distributed aggregate, so nothing is collected to decide it: the
+    largest hash of a row over every column, null exactly when there is no row. Depending on
+    every column keeps the same columns alive as the report itself, so both branches read
+    identical shuffles, which Spark runs once and reuses.
     """
     defaults = {
         "carrier": F.lit(config.placeholder_carrier),
         "forwarded_invoice_id": F.lit(""),
         "invoice_id": F.lit(""),
     }
-    every = F.struct(*[F.col(c) for c in report.columns])
-    marker = report.agg(F.count(every).alias("_rows")).where("_rows = 0")
+    every = F.xxhash64(*[F.col(c) for c in report.columns])
+    marker = report.agg(F.max(every).alias("_any")).where(F.col("_any").isNull())
     row = marker.select(
         *[
             defaults.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name)

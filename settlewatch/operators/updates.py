@@ -26,10 +26,19 @@ def reassign_owner(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFr
 def applicable_overrides(overrides: DataFrame, ledger: DataFrame) -> DataFrame:
     """Overrides whose invoice and category both match some current ledger row.
 
-    Each override row once, repeats kept; a null invoice or category never matches.
+    Each override row once, repeats kept; a null invoice or category never matches. The
+    ledger's categories are gathered per invoice (at most one entry per issue category, so the
+    set is bounded by the rule table), which keeps the match keyed on the invoice alone: it reuses
+    the ledger's partitioning instead of shuffling ledger keys by invoice and category.
     """
-    keys = ledger.select("invoice_id", "issue_category")
-    return overrides.join(keys, on=["invoice_id", "issue_category"], how="left_semi")
+    categories = ledger.groupBy("invoice_id").agg(
+        F.collect_set("issue_category").alias("_categories")
+    )
+    return (
+        overrides.join(categories, on="invoice_id", how="inner")
+        .where(F.array_contains("_categories", F.col("issue_category")))
+        .select(*overrides.columns)
+    )
 
 
 def override_order() -> tuple:

@@ -70,7 +70,8 @@ def correlated_feeds(sources: Sources, as_of: _dt.date, config: Config = DEFAULT
     The feeds are cut by the open, past-due invoices (a filtered invoice scan) rather than by
     the scope itself: that set contains the scope, every invoice's messages are kept or dropped
     whole, and the final left joins from the scope drop the rest. The scope is then computed
-    once, and each feed branch needs no second pass over the payment requests.
+    once, and each feed branch needs no second pass over the payment requests. Invoice ids are
+    unique, so the candidates already hold one amount per invoice.
     """
     scope = forwarded_past_due(sources, as_of, config)
     candidates = open_past_due(sources.invoices, as_of, config).select("invoice_id", "amount")

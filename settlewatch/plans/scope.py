@@ -98,15 +98,15 @@ def effective_post_confirmations(
     return suppress_rejects(scoped, config=config).select(*POST_COLUMNS).distinct()
 
 
-def effective_close_confirmations(sources: Sources, scope: DataFrame) -> DataFrame:
+def effective_close_confirmations(sources: Sources, invoice_amounts: DataFrame) -> DataFrame:
     """Latest 824B row per in-scope invoice and check, with every error on its file.
 
-    Carries the invoice's amount, so ``scope`` needs ``invoice_id`` and ``amount``. Paid and
-    invoiced amounts are deliberately not compared.
+    ``invoice_amounts`` holds one row per in-scope invoice with its amount, which the 824B rows
+    carry. Paid and invoiced amounts are deliberately not compared.
     """
     closes = sources.close_confirmations.where(F.col("invoice_id").isNotNull())
     latest = latest_per_key(closes, ["invoice_id", "check_number"])
-    amounts = scope.select("invoice_id", "amount").distinct()
+    amounts = invoice_amounts.select("invoice_id", "amount")
     scoped = latest.join(amounts, on="invoice_id", how="inner")
     errors = sources.payment_errors.where(
         F.col("invoice_id").isNotNull() & F.col("file_name").isNotNull()
