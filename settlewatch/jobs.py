@@ -535,3 +535,13 @@ def stream_issue_ledger(
     """The issue ledger maintained incrementally as messages arrive; returns the stored ledger."""
     return _stream_ledger.run_issue_ledger(spark, source_dir, as_of, state_dir)
 
+
+
+def stuck_invoice_totals(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Aged stuck invoices counted once each per carrier, currency, category and owner."""
+    return _reports.stuck_invoice_totals(_ledger_of(spark, source_dir, as_of))
+
+
+def stuck_invoice_aging(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Distinct aged stuck invoices per owner, category and days-past-due bucket."""
+    return _reports.stuck_invoice_aging(_ledger_of(spark, source_dir, as_of))

@@ -19,6 +19,24 @@ def _violations() -> list[tuple[str, str, Column]]:
     return out
 
 
+def _guard_sql() -> str:
+    """One CASE expression raising on the first violated limit, true for a valid row.
+
+    Built as a single SQL expression so a plan over many columns costs one call to construct.
+    """
+    row_id = "coalesce(invoice_id, '<null>')"
+    branches = []
+    for name, _dtype, limit, required in LEDGER_COLUMNS:
+        if required:
+            branches.append((f"`{name}` IS NULL", f"ledger {name} null"))
+        if limit is not None:
+            branches.append((f"char_length(`{name}`) > {limit}", f"ledger {name} too long"))
+    whens = " ".join(
+        f"WHEN {cond} THEN raise_error(concat('{msg}: invoice ', {row_id}))" for cond, msg in branches
+    )
+    return f"CASE {whens} ELSE true END"
+
+
 def conform_ledger(ledger: DataFrame) -> DataFrame:
     """The ledger in exactly its declared types, failing the job on the first violation.
 
@@ -30,15 +48,7 @@ def conform_ledger(ledger: DataFrame) -> DataFrame:
     typed = ledger.select(
         *[n if have.get(n) == t.simpleString() else F.col(n).cast(t).alias(n) for n, t, _, _ in LEDGER_COLUMNS]
     )
-    checks = _violations()
-    row_id = F.coalesce(F.col("invoice_id"), F.lit("<null>"))
-    name, problem, cond = checks[0]
-    guard = F.when(cond, F.raise_error(F.concat(F.lit(f"ledger {name} {problem}: invoice "), row_id)))
-    for name, problem, cond in checks[1:]:
-        guard = guard.when(
-            cond, F.raise_error(F.concat(F.lit(f"ledger {name} {problem}: invoice "), row_id))
-        )
-    return typed.where(guard.otherwise(F.lit(True)))
+    return typed.where(F.expr(_guard_sql()))
 
 
 def ledger_violations(ledger: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
@@ -115,3 +115,55 @@ def publish_closed_loop_reports(
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def stuck_invoice_totals(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Aged stuck invoices counted once each, per carrier, currency, category and owner.
+
+    The summary counts ledger rows, so an invoice with several checks or errors counts, and adds
+    its amount, several times. Here each invoice counts once per group it appears in and adds
+    its amount once. Two aggregations, both combined map-side: first one row per invoice and
+    group, then the group totals.
+    """
+    keys = ("carrier", "currency", "issue_category", "issue_owner")
+    per_invoice = (
+        aged_issues(ledger, config)
+        .groupBy(*keys, "invoice_id")
+        .agg(F.max("amount").alias("amount"))
+    )
+    return per_invoice.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.sum("amount").cast("decimal(19,4)").alias("invoice_amount"),
+    )
+
+
+AGE_BUCKETS = ((0, 7, "0-7"), (8, 30, "8-30"), (31, 60, "31-60"))
+
+
+def age_bucket(days: str = "days_past_due") -> Column:
+    """Days past due as a bucket label: 0-7, 8-30, 31-60 or over 60."""
+    expr = None
+    for low, high, label in AGE_BUCKETS:
+        cond = F.col(days).between(low, high)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr.when(F.col(days) > AGE_BUCKETS[-1][1], F.lit(f"over {AGE_BUCKETS[-1][1]}"))
+
+
+def stuck_invoice_aging(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """How long each owner has left stuck invoices open: distinct invoices per age bucket.
+
+    Per owner, issue category and days-past-due bucket of the aged ledger, the number of
+    distinct invoices and their amount (each invoice once), with the oldest age in the group.
+    """
+    keys = ("issue_owner", "issue_category", "age_bucket")
+    per_invoice = (
+        aged_issues(ledger, config)
+        .withColumn("age_bucket", age_bucket())
+        .groupBy(*keys, "invoice_id")
+        .agg(F.max("amount").alias("amount"), F.max("days_past_due").alias("days_past_due"))
+    )
+    return per_invoice.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.sum("amount").cast("decimal(19,4)").alias("invoice_amount"),
+        F.max("days_past_due").alias("max_days_past_due"),
+    )

@@ -1,0 +1,21 @@
+WITH {ledger_steps},
+bucketed AS (
+  SELECT *,
+         CASE WHEN days_past_due BETWEEN 0 AND 7 THEN '0-7'
+              WHEN days_past_due BETWEEN 8 AND 30 THEN '8-30'
+              WHEN days_past_due BETWEEN 31 AND 60 THEN '31-60'
+              WHEN days_past_due > 60 THEN 'over 60' END AS age_bucket
+  FROM aged
+),
+per_invoice AS (
+  SELECT issue_owner, issue_category, age_bucket, invoice_id,
+         max(amount) AS amount, max(days_past_due) AS days_past_due
+  FROM bucketed
+  GROUP BY issue_owner, issue_category, age_bucket, invoice_id
+)
+SELECT issue_owner, issue_category, age_bucket,
+       CAST(count(*) AS BIGINT) AS invoice_count,
+       CAST(sum(amount) AS DECIMAL(19, 4)) AS invoice_amount,
+       max(days_past_due) AS max_days_past_due
+FROM per_invoice
+GROUP BY issue_owner, issue_category, age_bucket

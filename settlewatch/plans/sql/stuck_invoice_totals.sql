@@ -1,0 +1,11 @@
+WITH {ledger_steps},
+per_invoice AS (
+  SELECT carrier, currency, issue_category, issue_owner, invoice_id, max(amount) AS amount
+  FROM aged
+  GROUP BY carrier, currency, issue_category, issue_owner, invoice_id
+)
+SELECT carrier, currency, issue_category, issue_owner,
+       CAST(count(*) AS BIGINT) AS invoice_count,
+       CAST(sum(amount) AS DECIMAL(19, 4)) AS invoice_amount
+FROM per_invoice
+GROUP BY carrier, currency, issue_category, issue_owner
