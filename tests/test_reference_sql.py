@@ -44,6 +44,8 @@ LEDGER_JOBS = {
     "publish_report",
     "unrouted_issues",
     "stream_issue_ledger",
+    "stuck_invoice_totals",
+    "stuck_invoice_aging",
 }
 
 
