@@ -54,10 +54,10 @@ def conform_source(df: DataFrame, schema: T.StructType, name: str = "source") ->
                 f"{name}: column {field.name} is {have.dataType.simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
-        c = F.col(have.name)
-        if have.dataType != field.dataType:
-            c = c.cast(field.dataType)
-        cols.append(c.alias(field.name))
+        if have.dataType == field.dataType and have.name == field.name:
+            cols.append(field.name)
+        else:
+            cols.append(F.col(have.name).cast(field.dataType).alias(field.name))
     return df.select(*cols)
 
 
