@@ -545,3 +545,8 @@ def stuck_invoice_totals(spark: SparkSession, source_dir: str, as_of: _dt.date =
 def stuck_invoice_aging(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Distinct aged stuck invoices per owner, category and days-past-due bucket."""
     return _reports.stuck_invoice_aging(_ledger_of(spark, source_dir, as_of))
+
+
+def carrier_issue_trend(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Stuck invoices per carrier, currency, week of their last response and issue category."""
+    return _reports.carrier_issue_trend(_ledger_of(spark, source_dir, as_of))

@@ -167,3 +167,27 @@ def stuck_invoice_aging(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> D
         F.sum("amount").cast("decimal(19,4)").alias("invoice_amount"),
         F.max("days_past_due").alias("max_days_past_due"),
     )
+
+
+def carrier_issue_trend(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per carrier, currency, response week and issue category: the stuck invoices it holds.
+
+    An invoice's response date in a category is the latest 824A or 824B date among its aged
+    rows of that category, or its forwarding date when no response came back; the week starts
+    on Monday. Read week over week, the counts show carriers whose rejects, validation errors
+    or missing responses rise. Each invoice counts once per category and adds its amount once.
+    Both aggregations combine map-side, so a carrier or invoice holding much of the ledger is
+    reduced in every map task before the shuffle.
+    """
+    responded = F.greatest("post_date", "close_date", "forwarded_date")
+    keys = ("carrier", "currency", "issue_category")
+    per_invoice = (
+        aged_issues(ledger, config)
+        .groupBy(*keys, "invoice_id")
+        .agg(F.max(responded).alias("responded_on"), F.max("amount").alias("amount"))
+        .withColumn("response_week", F.date_trunc("week", "responded_on").cast("date"))
+    )
+    return per_invoice.groupBy("carrier", "currency", "response_week", "issue_category").agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.sum("amount").cast("decimal(19,4)").alias("invoice_amount"),
+    )

@@ -1,0 +1,15 @@
+WITH {ledger_steps},
+per_invoice AS (
+  SELECT carrier, currency, issue_category, invoice_id,
+         max(greatest(post_date, close_date, forwarded_date)) AS responded_on,
+         max(amount) AS amount
+  FROM aged
+  GROUP BY carrier, currency, issue_category, invoice_id
+)
+SELECT carrier, currency,
+       CAST(date_trunc('week', responded_on) AS DATE) AS response_week,
+       issue_category,
+       CAST(count(*) AS BIGINT) AS invoice_count,
+       CAST(sum(amount) AS DECIMAL(19, 4)) AS invoice_amount
+FROM per_invoice
+GROUP BY carrier, currency, CAST(date_trunc('week', responded_on) AS DATE), issue_category

@@ -46,6 +46,7 @@ LEDGER_JOBS = {
     "stream_issue_ledger",
     "stuck_invoice_totals",
     "stuck_invoice_aging",
+    "carrier_issue_trend",
 }
 
 
