@@ -47,3 +47,44 @@ def state_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+
+
+def input_bytes(spark: SparkSession, location: str, names: tuple[str, ...]) -> int:
+    """Stored bytes of the named tables under ``location``, from file-system metadata only."""
+    from .sources.scan import table_path
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(location, name))
+        fs = path.getFileSystem(conf)
+        if fs.exists(path):
+            total += fs.getContentSummary(path).getLength()
+    return total
+
+
+def recommended_settings(
+    stored_bytes: int,
+    executor_cores: int,
+    target_partition_bytes: int = 128 * 1024 * 1024,
+    expansion: float = 3.0,
+) -> dict[str, str]:
+    """Session settings sized for ``stored_bytes`` of compressed Parquet input.
+
+    The first shuffle of the ledger carries roughly the scanned feeds decoded, which is a few
+    times their compressed size (``expansion``). Shuffle partitions are sized so each holds about
+    ``target_partition_bytes`` before adaptive execution coalesces small ones, and never fewer
+    than two waves of tasks over ``executor_cores``. Adaptive execution, its skew-join split and
+    partition coalescing stay on; broadcasts are left to adaptive execution's measured sizes.
+    """
+    shuffled = int(stored_bytes * expansion)
+    partitions = max(2 * executor_cores, -(-shuffled // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }
