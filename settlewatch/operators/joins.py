@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
+from .latest import first_per_group
 
 
 def restrict_to_scope(feed: DataFrame, scope: DataFrame, key: str = "invoice_id") -> DataFrame:
@@ -76,6 +77,7 @@ def accounting_lookup(
     cost_allocations: DataFrame,
     invoice_ids: DataFrame | None = None,
     config: Config = DEFAULT_CONFIG,
+    first_per_bill: bool = False,
 ) -> DataFrame:
     """Every complete chain from an invoice to its payment copy, freight bill and allocation.
 
@@ -83,6 +85,12 @@ def accounting_lookup(
     cost allocation, every link required; several matches multiply rows. When
     ``invoice_ids`` is given the chain starts only from those invoices, so the lookup shrinks
     to the invoices a run needs before any other table is joined.
+
+    With ``first_per_bill`` a bill keeps only its first allocation and first bill row, and a
+    copy invoice its first booking tag per bill, in the chain order (ascending, nulls last).
+    Those values depend on the bill alone, so each invoice's first chain is unchanged, while a
+    bill with many allocations or shared by many invoices no longer multiplies rows. The picks
+    are top-1 filters that Spark reduces in every map task before the shuffle.
     """
     start = invoice_ext.select("invoice_id", F.col("node_id").alias("_master_node"))
     if invoice_ids is not None:
@@ -98,6 +106,10 @@ def accounting_lookup(
     )
     bills = freight_bills.select("bill_id", "business_unit", "account_number", "vendor_number")
     allocs = cost_allocations.select("bill_id", "company_code")
+    if first_per_bill:
+        payer = first_per_group(payer, ("_copy_invoice", "bill_id"), ("booking_tag",))
+        bills = first_per_group(bills, ("bill_id",), ("business_unit", "account_number", "vendor_number"))
+        allocs = first_per_group(allocs, ("bill_id",), ("company_code",))
     return (
         start.join(copies, on="_master_node")
         .join(copy_ids, on="_copy_node")

@@ -28,6 +28,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], id_col: str = "feed_id")
     )
 
 
+def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` group: the first by ``order``, each column ascending, nulls last.
+
+    Rows equal in every ``order`` column are interchangeable here, so which one stays does not
+    change the result. Planned, like ``latest_per_key``, as a top-1 filter reduced map-side.
+    """
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return df.withColumn("_first_rank", F.row_number().over(w)).where("_first_rank = 1").drop(
+        "_first_rank"
+    )
+
+
 def max_id_per_group(df: DataFrame, keys: Sequence[str], id_col: str = "feed_id") -> DataFrame:
     """One row per ``keys`` group (nulls being groups) with the group's highest id.
 

@@ -145,6 +145,7 @@ def accounting_for(
         sources.cost_allocations,
         invoice_ids=open_past_due(sources.invoices, as_of, config).select("invoice_id"),
         config=config,
+        first_per_bill=True,
     )
     return accounting_fields(chains, config)
 
