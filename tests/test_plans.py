@@ -44,3 +44,16 @@ def test_scans_read_only_needed_columns(spark, data_root):
     text = plan_text(jobs.latest_request_id(spark, f"{data_root}/sf0.001"))
     schema = text.split("ReadSchema: ")[1].split("\n")[0]
     assert "file_name" not in schema and "feed_id" in schema
+
+
+@pytest.mark.parametrize("name", ["carrier_issue_trend", "stuck_invoice_totals", "stuck_invoice_aging"])
+def test_invoice_reports_add_one_shuffle_to_the_ledger(spark, data_root, name):
+    path = f"{data_root}/sf0.001"
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        base = plan_text(jobs.issue_ledger(spark, path)).count("Exchange hashpartitioning")
+        report = plan_text(getattr(jobs, name)(spark, path)).count("Exchange hashpartitioning")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert report == base + 1
