@@ -24,6 +24,7 @@ from .operators import validation as _validation
 from .plans import audits as _audits
 from .plans import ledger as _ledger
 from .plans import reports as _reports
+from .plans import response_times as _response_times
 from .plans import scope as _scope
 from .schemas import SOURCE_NAMES, SUMMARY_HEADERS
 from .session import as_of_date as _as_of_date
@@ -550,3 +551,8 @@ def stuck_invoice_aging(spark: SparkSession, source_dir: str, as_of: _dt.date =
 def carrier_issue_trend(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
     """Stuck invoices per carrier, currency, week of their last response and issue category."""
     return _reports.carrier_issue_trend(_ledger_of(spark, source_dir, as_of))
+
+
+def carrier_response_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per carrier and request month, days from the latest 810 to the first 824A and 824B."""
+    return _response_times.carrier_response_times(_sources(spark, source_dir))

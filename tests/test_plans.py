@@ -14,6 +14,7 @@ PLANNED_JOBS = [
     "accounting_lookup",
     "source_contract_violations",
     "unmatched_overrides",
+    "carrier_response_times",
 ]
 
 
