@@ -1 +1 @@
-"""Composed jobs: the scope, the issue ledger, the reports and the audits around them."""
+"""Composed jobs: the scope, the issue ledger, the reports, carrier response times and the audits."""
