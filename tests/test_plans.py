@@ -58,3 +58,10 @@ def test_invoice_reports_add_one_shuffle_to_the_ledger(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert report == base + 1
+
+
+def test_bill_rows_are_reduced_before_the_accounting_join(spark, data_root):
+    text = plan_text(jobs.enrich_accounting(spark, f"{data_root}/sf0.001"))
+    limits = [line for line in text.split("\n") if "WindowGroupLimit [bill_id" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
+    assert len([line for line in limits if "company_code" in line]) == 2
