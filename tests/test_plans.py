@@ -65,3 +65,10 @@ def test_bill_rows_are_reduced_before_the_accounting_join(spark, data_root):
     limits = [line for line in text.split("\n") if "WindowGroupLimit [bill_id" in line]
     assert any(line.rstrip().endswith("Partial") for line in limits)
     assert len([line for line in limits if "company_code" in line]) == 2
+
+
+def test_response_percentiles_are_combined_before_the_shuffle(spark, data_root):
+    text = plan_text(jobs.carrier_response_times(spark, f"{data_root}/sf0.001"))
+    final, partial = text.find("percentile_approx(post_days"), text.find("partial_percentile_approx")
+    exchange = text.find("Exchange hashpartitioning(carrier")
+    assert 0 <= final < exchange < partial
