@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .boosted_trees import score_quality
+from .fertility import fertility_rules
 from .line_runs import drop_repeated_runs
 from .pieces import encode_pieces
+from .secret_scan import KINDS, find_secrets, span_text
 from .simhash import near_duplicates
 from .winnowing import contamination
 
@@ -66,3 +68,30 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def tokenizer_fit(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Every document's word, symbol and repetition counts and whether to keep it.
+
+    Kept are documents that have 20 words, repeat at most 30% of them, and fit the vocabulary.
+    """
+    found = fertility_rules(read_table(spark, source_dir, "documents"), read_vocabulary(vocabulary))
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    rated = found.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("fits"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rated.select("doc_id", *counts, "base_failed", "kept", "script", "chars_per_piece", "byte_share", "entropy")
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's secrets: counts by pattern, a digest of the pattern spans and all spans."""
+    found = find_secrets(read_table(spark, source_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("patterns", lambda s: s["kind"] == KINDS.index(kind))).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *map(count, KINDS[:3]),
+        F.sha2(span_text(F.col("patterns")), 256).alias("base_sha256"),
+        span_text(F.array_sort(F.concat("patterns", "entropic"))).alias("spans"),
+    )
