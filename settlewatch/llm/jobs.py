@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from .boosted_trees import score_quality
 from .fertility import fertility_rules
+from .license_scan import scan_licenses
 from .line_runs import drop_repeated_runs
+from .page_text import extract_main_text
 from .pieces import encode_pieces
 from .secret_scan import KINDS, find_secrets, span_text
 from .simhash import near_duplicates
@@ -95,3 +97,14 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(span_text(F.col("patterns")), 256).alias("base_sha256"),
         span_text(F.array_sort(F.concat("patterns", "entropic"))).alias("spans"),
     )
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's license notices."""
+    return scan_licenses(read_table(spark, source_dir, "documents"))
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every web page's main text and its length in code points."""
+    found = extract_main_text(read_table(spark, source_dir, "pages"), ("page_id", "url"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
