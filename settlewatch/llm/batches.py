@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 
 def text_slices(frame: pd.DataFrame, column: str, max_chars: int = SLICE_CHARS) -> Iterator[pd.DataFrame]:

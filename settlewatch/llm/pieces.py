@@ -25,7 +25,7 @@ UNITS = re.compile(r" *[^ \n]+|\n| +")
 LAST = np.int32(2**31 - 1)
 LONG_UNIT = 64
 CHUNK = 8192
-KNOWN_UNITS = 1_000_000
+KNOWN_UNITS = 600_000
 
 
 class PieceModel:
@@ -63,9 +63,10 @@ class PieceModel:
 
     def forget(self) -> None:
         """Empty the store of units that were encoded before."""
-        self.known: dict[int, int] = {}
+        self.known = np.zeros(0, dtype=np.uint64)
+        self.slots = np.zeros(0, dtype=np.int64)
         self.stored = np.zeros(0, dtype=np.int32)
-        self.stored_counts = np.zeros(0, dtype=np.int64)
+        self.stored_ends = np.zeros(1, dtype=np.int64)
 
     def _build_pairs(self, texts: dict[str, int]) -> None:
         """Hash table from a pair of pieces to the order of the piece that they form."""
@@ -276,15 +277,17 @@ def _stored_units(model: PieceModel, units: np.ndarray, keys: np.ndarray, dropou
     """
     if len(model.known) > KNOWN_UNITS:
         model.forget()
-    names = keys.tolist()
-    new = np.array([i for i, k in enumerate(names) if k not in model.known], dtype=np.int64)
-    pieces, counts = encode_units(model, list(units[new]), keys[new], dropout)
-    model.known.update(zip(keys[new].tolist(), range(len(model.known), len(model.known) + len(new)), strict=True))
-    model.stored = np.concatenate([model.stored, pieces])
-    model.stored_counts = np.concatenate([model.stored_counts, counts])
-    slots = np.array([model.known[k] for k in names], dtype=np.int64)
-    starts = np.cumsum(model.stored_counts) - model.stored_counts
-    return starts[slots], model.stored_counts[slots]
+    new = np.flatnonzero(~np.isin(keys, model.known))
+    if len(new):
+        pieces, counts = encode_units(model, list(units[new]), keys[new], dropout)
+        known = np.concatenate([model.known, keys[new]])
+        slots = np.concatenate([model.slots, np.arange(len(model.slots), len(known))])
+        order = np.argsort(known)
+        model.known, model.slots = known[order], slots[order]
+        model.stored = np.concatenate([model.stored, pieces])
+        model.stored_ends = np.concatenate([model.stored_ends, model.stored_ends[-1] + np.cumsum(counts)])
+    slots = model.slots[np.searchsorted(model.known, keys)]
+    return model.stored_ends[slots], model.stored_ends[slots + 1] - model.stored_ends[slots]
 
 
 def encode_texts(
