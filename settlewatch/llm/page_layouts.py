@@ -72,16 +72,17 @@ class PageWriter:
         named = 0.5 if tag in ("article", "main") else 0.9
         parts = [(self._open(tag, MAIN_NAMES, named), False)] if tag else []
         if self.random.random() < 0.8:
-            parts.append((f"<h1>{self._text(1, 14)}</h1>", True))
+            wrap = "<header>{}</header>" if tag and self.random.random() < 0.15 else "{}"
+            parts.append((wrap.format(f"<h1>{self._text(1, 14)}</h1>"), True))
         for _ in range(self.random.randint(1, 14) if self.random.random() < 0.9 else self.random.randint(15, 60)):
             pick = self.random.random()
-            if pick < 0.8:
+            if pick < 0.76:
                 wrap = self.random.choice(("<p>{}</p>", "<p>{}</p>", "<p>{}", "<p><b>{}<br>", "<div>{}</div>"))
                 parts.append((wrap.format(self._text(1, 90)), True))
-            elif pick < 0.9:
+            elif pick < 0.85:
                 wrap = self.random.choice(("<h2>{}</h2>", "<blockquote>{}</blockquote>", "<pre>{}</pre>", "<td>{}</td>"))
                 parts.append((wrap.format(self._text(1, 12)), True))
-            elif pick < 0.95:
+            elif pick < 0.9:
                 parts += [(f"<li>{self._text(1, 15)}</li>", True) for _ in range(self.random.randint(2, 5))]
             else:
                 parts += self._chrome(self.random.choice(("advert", "notice", "sidebar", "form")))
