@@ -214,7 +214,7 @@ def restrict_to_scope(spark: SparkSession, source_dir: str, as_of: _dt.date = DE
     """824A rows of in-scope invoices, stored columns unchanged."""
     src = _sources(spark, source_dir)
     raw_posts = _scan_source(spark, source_dir, "post_confirmations")
-    return _joins.restrict_to_scope(raw_posts, _scope.forwarded_past_due(src, as_of))
+    return _joins.restrict_to_scope(raw_posts, _scope.forwarded_past_due(src, as_of), spread=16)
 
 
 def effective_post_confirmations(
@@ -427,7 +427,8 @@ def stuck_invoice_summary(
 ) -> DataFrame:
     """The summary before reviewers' overrides and accounting fields."""
     base = _ledger.initial_ledger(_sources(spark, source_dir), as_of)
-    return _reports.summary_report(_updates.drop_in_grace(base))
+    aged = _updates.drop_in_grace(base).where(F.col("days_since_forwarded") > DEFAULT_CONFIG.report_age_days)
+    return _reporting.summarize_issues(aged).orderBy(*_reporting.summary_order())
 
 
 def customer_report(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -514,6 +515,11 @@ def unmatched_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date =
     return _audits.unmatched_overrides(_sources(spark, source_dir), as_of)
 
 
+def reviewer_activity(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
+    """How many overrides of each reviewer and month were applied, matched nothing or were superseded."""
+    return _audits.reviewer_activity(_sources(spark, source_dir), _as_of_date(spark, as_of))
+
+
 # --- incremental and streaming -----------------------------------------------------------
 
 

@@ -14,9 +14,19 @@ from ..config import DEFAULT_CONFIG, Config
 from .latest import first_per_group
 
 
-def restrict_to_scope(feed: DataFrame, scope: DataFrame, key: str = "invoice_id") -> DataFrame:
-    """Feed rows whose key appears in ``scope``, each once however many scope rows match."""
-    return feed.join(scope.select(key), on=key, how="left_semi").select(*feed.columns)
+def restrict_to_scope(feed: DataFrame, scope: DataFrame, key: str = "invoice_id", spread: int = 1) -> DataFrame:
+    """Feed rows whose key appears in ``scope``, each once however many scope rows match.
+
+    In a raw feed one invoice can hold a large share of the rows. With ``spread`` they are dealt
+    over that many parts by a hash of their feed id, and the scope's distinct keys are repeated for
+    each part.
+    """
+    if spread == 1:
+        return feed.join(scope.select(key), on=key, how="left_semi").select(*feed.columns)
+    part = F.pmod(F.xxhash64("feed_id"), F.lit(spread)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+    keys = scope.select(key).distinct().withColumn("_part", parts)
+    return feed.withColumn("_part", part).join(keys, on=[key, "_part"], how="left_semi").select(*feed.columns)
 
 
 def attach_errors(closes: DataFrame, errors: DataFrame) -> DataFrame:

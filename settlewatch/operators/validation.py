@@ -19,8 +19,8 @@ def _violations() -> list[tuple[str, str, Column]]:
     return out
 
 
-def _guard_sql() -> str:
-    """One CASE expression raising on the first violated limit, true for a valid row.
+def _guard_sql(keep: str = "true") -> str:
+    """One CASE expression raising on the first violated limit, ``keep`` for a valid row.
 
     Built as a single SQL expression so a plan over many columns costs one call to construct.
     """
@@ -34,15 +34,14 @@ def _guard_sql() -> str:
     whens = " ".join(
         f"WHEN {cond} THEN raise_error(concat('{msg}: invoice ', {row_id}))" for cond, msg in branches
     )
-    return f"CASE {whens} ELSE true END"
+    return f"CASE {whens} ELSE {keep} END"
 
 
 def conform_ledger(ledger: DataFrame) -> DataFrame:
     """The ledger in exactly its declared types, failing the job on the first violation.
 
-    The check is a filter, not a projected column, so no later column pruning can remove it:
-    any action over the result evaluates every limit and raises on the first bad row, before
-    anything downstream is written.
+    The check is a filter, so column pruning can't remove it. A filter put on the result may still
+    run before it and hide a bad row; use ``where_valid`` for filters that must not.
     """
     have = dict(ledger.dtypes)
     typed = ledger.select(
@@ -51,6 +50,15 @@ def conform_ledger(ledger: DataFrame) -> DataFrame:
     return typed.where(F.expr(_guard_sql()))
 
 
+def where_valid(ledger: DataFrame, keep: str) -> DataFrame:
+    """Ledger rows that satisfy the SQL condition ``keep``, failing if any row breaks a limit.
+
+    Check and condition are one expression, so the optimizer can't drop a bad row by the condition
+    before it was checked.
+    """
+    return ledger.where(F.expr(_guard_sql(keep)))
+
+
 def ledger_violations(ledger: DataFrame) -> DataFrame:
     """One row per distinct invoice, column and problem that would fail ``conform_ledger``.
 

@@ -14,6 +14,7 @@ from ..operators.validation import (
     feed_group_violations,
     invoice_key_violations,
     ledger_violations,
+    where_valid,
 )
 from ..schemas import FEED_GROUPS
 from ..sources.scan import Sources
@@ -24,7 +25,6 @@ from .ledger import (
     issue_ledger,
     project_ledger,
 )
-from .reports import aged_issues
 
 OVERRIDE_COLUMNS = (
     "invoice_id",
@@ -86,11 +86,32 @@ def unmatched_overrides(
     )
 
 
+def reviewer_activity(sources: Sources, as_of: _dt.date, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per reviewer and month of review: overrides applied, unmatched and superseded.
+
+    Overrides that are equal in every column count once. One is applied if it is its invoice's latest
+    matching override, unmatched if no ledger row has its invoice and category, else superseded.
+    """
+    base = initial_ledger(sources, as_of, config)
+    overrides = sources.review_overrides.select(*OVERRIDE_COLUMNS).distinct()
+    winners = effective_overrides(sources, base).select(*OVERRIDE_COLUMNS).distinct().withColumn("_won", F.lit(True))
+    matches = base.select("invoice_id", "issue_category").distinct().withColumn("_matches", F.lit(True))
+    o, w = overrides.alias("o"), winners.alias("w")
+    same = [F.col(f"o.{c}").eqNullSafe(F.col(f"w.{c}")) for c in OVERRIDE_COLUMNS]
+    judged = o.join(w, on=same, how="left").select("o.*", "_won").join(matches, ["invoice_id", "issue_category"], "left")
+    month = F.date_trunc("month", "reviewed_at").cast("date").alias("review_month")
+    return judged.groupBy("reviewed_by", month).agg(
+        F.count_if(F.col("_won").isNotNull()).alias("applied"),
+        F.count_if(F.col("_won").isNull() & F.col("_matches").isNull()).alias("unmatched"),
+        F.count_if(F.col("_won").isNull() & F.col("_matches").isNotNull()).alias("superseded"),
+    )
+
+
 def unrouted_issues(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Aged rows whose owner is neither provider nor customer: in the summary, in no detail."""
-    owner = F.col("issue_owner")
-    routed = owner.isin(config.provider, config.customer)
-    return aged_issues(ledger, config).where(owner.isNull() | ~routed).select(
+    routed = f"issue_owner IN ('{config.provider}', '{config.customer}')"
+    unrouted = f"days_since_forwarded > {config.report_age_days} AND NOT coalesce({routed}, false)"
+    return where_valid(ledger, unrouted).select(
         "invoice_id", "issue_category", "issue_owner", "review_remarks", "reviewed_by", "reviewed_at"
     )
 

@@ -16,6 +16,7 @@ from ..operators.reporting import (
     summarize_issues,
     with_empty_placeholder,
 )
+from ..operators.validation import where_valid
 from ..schemas import DETAIL_HEADERS, SUMMARY_HEADERS
 from ..session import checkpoint_dir
 from ..sources.scan import Sources
@@ -24,13 +25,20 @@ from .ledger import issue_ledger
 
 
 def aged_issues(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Rows forwarded strictly more than the report age ago (unknown age excluded)."""
-    return ledger.where(F.col("days_since_forwarded") > F.lit(config.report_age_days))
+    """Rows forwarded strictly more than the report age ago (unknown age excluded).
+
+    Fails if any ledger row, aged or not, breaks a declared limit.
+    """
+    return where_valid(ledger, f"days_since_forwarded > {config.report_age_days}")
 
 
 def issues_for_owner(ledger: DataFrame, owner: str) -> DataFrame:
-    """Rows routed to ``owner``; owners are canonical, a null owner never matches."""
-    return ledger.where(F.col("issue_owner") == F.lit(owner))
+    """Rows routed to ``owner``; owners are canonical, a null owner never matches.
+
+    Fails if any ledger row, of whatever owner, breaks a declared limit.
+    """
+    quoted = owner.replace("\\", "\\\\").replace("'", "\\'")
+    return where_valid(ledger, f"issue_owner = '{quoted}'")
 
 
 def summary_report(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -43,7 +51,7 @@ def summary_report(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFr
 
 def detail_report(ledger: DataFrame, owner: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Aged rows of one owner in report columns and order, or one 'No Records' row."""
-    rows = project_detail(issues_for_owner(aged_issues(ledger, config), owner))
+    rows = project_detail(aged_issues(issues_for_owner(ledger, owner), config))
     return with_empty_placeholder(rows, config).orderBy(*detail_order())
 
 
@@ -179,12 +187,12 @@ def carrier_issue_trend(ledger: DataFrame, config: Config = DEFAULT_CONFIG) -> D
     Both aggregations combine map-side, so a carrier or invoice holding much of the ledger is
     reduced in every map task before the shuffle.
     """
-    responded = F.greatest("post_date", "close_date", "forwarded_date")
+    answered = F.max(F.greatest("post_date", "close_date"))
     keys = ("carrier", "currency", "issue_category")
     per_invoice = (
         aged_issues(ledger, config)
         .groupBy(*keys, "invoice_id")
-        .agg(F.max(responded).alias("responded_on"), F.max("amount").alias("amount"))
+        .agg(F.coalesce(answered, F.max("forwarded_date")).alias("responded_on"), F.max("amount").alias("amount"))
         .withColumn("response_week", F.date_trunc("week", "responded_on").cast("date"))
     )
     return per_invoice.groupBy("carrier", "currency", "response_week", "issue_category").agg(

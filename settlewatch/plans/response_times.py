@@ -8,15 +8,12 @@ days between the two file times, as everywhere else in the ledger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.latest import latest_per_key
 from ..sources.scan import Sources
 
-# Rank accuracy of the percentile sketch: relative rank error at most 1/ACCURACY.
-ACCURACY = 10000
-
 
 def requested_at(requests: DataFrame) -> DataFrame:
     """One row per invoice: the file time of its latest 810."""
@@ -59,21 +56,24 @@ def response_days(sources: Sources) -> DataFrame:
     )
 
 
+def _percentile(column: str, share: float) -> Column:
+    return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY {column})").cast("int")
+
+
 def carrier_response_times(sources: Sources) -> DataFrame:
     """Per carrier and request month: invoices, how many were answered, and how fast.
 
-    Median and 90th percentile of days to the first 824A and 824B come from Spark's percentile
-    sketch, which aggregates map-side in bounded memory, so a carrier holding a large share of
-    the invoices is reduced in every map task; with fewer values than the accuracy in a group
-    the figures are exact (the smallest value with at least that share of values at or below).
+    Median and 90th percentile are exact: the smallest number of days with at least that share of
+    values at or below it. The aggregate combines map-side and keeps one count per distinct number of
+    days, so its memory doesn't grow with the invoices of a carrier.
     """
     days = response_days(sources)
     return days.groupBy("carrier", "request_month").agg(
         F.count(F.lit(1)).alias("invoice_count"),
         F.count("post_days").alias("post_answered"),
-        F.percentile_approx("post_days", 0.5, ACCURACY).alias("post_days_median"),
-        F.percentile_approx("post_days", 0.9, ACCURACY).alias("post_days_p90"),
+        _percentile("post_days", 0.5).alias("post_days_median"),
+        _percentile("post_days", 0.9).alias("post_days_p90"),
         F.count("close_days").alias("close_answered"),
-        F.percentile_approx("close_days", 0.5, ACCURACY).alias("close_days_median"),
-        F.percentile_approx("close_days", 0.9, ACCURACY).alias("close_days_p90"),
+        _percentile("close_days", 0.5).alias("close_days_median"),
+        _percentile("close_days", 0.9).alias("close_days_p90"),
     )

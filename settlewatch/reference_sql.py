@@ -1,9 +1,7 @@
-"""Reference SQL of the jobs, written independently for DuckDB, used to test the Spark plans.
+"""Reference SQL of the jobs that a short DuckDB statement can express, used to test the Spark plans.
 
 Each ``plans/sql/<job>.sql`` states one job's result over the source tables registered as views
-under their table names. ``{as_of}`` stands for the run date as a DATE literal, and
-``{ledger_steps}`` for the shared steps of the issue ledger in ``issue_ledger_steps.cte``
-(``{ledger_steps_own_isa}``: the same steps with the 824B file text naming its own ISA).
+under their table names; ``{as_of}`` stands for the run date as a DATE literal.
 """
 
 from __future__ import annotations
@@ -17,17 +15,6 @@ SQL_DIR = Path(__file__).parent / "plans" / "sql"
 
 
 def reference_sql(as_of: _dt.date = DEFAULT_REPORT_DATE) -> dict[str, str]:
-    """Job name to its DuckDB SQL, with the run date and shared steps filled in."""
-    steps = (SQL_DIR / "issue_ledger_steps.cte").read_text()
-    fills = {
-        "{ledger_steps_own_isa}": steps.replace("{close_isa}", "close_isa"),
-        "{ledger_steps}": steps.replace("{close_isa}", "post_isa"),
-    }
+    """Job name to its DuckDB SQL, with the run date filled in."""
     literal = f"DATE '{as_of.isoformat()}'"
-    out = {}
-    for path in sorted(SQL_DIR.glob("*.sql")):
-        text = path.read_text()
-        for key, value in fills.items():
-            text = text.replace(key, value)
-        out[path.stem] = text.replace("{as_of}", literal)
-    return out
+    return {p.stem: p.read_text().replace("{as_of}", literal) for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -22,8 +22,8 @@ def as_of_date(spark: SparkSession, value: _dt.date | None = None) -> _dt.date:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder used to cut lineage, from the session's ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the session's warehouse location is used; on a
-    cluster that location is shared storage, never a machine-local temporary folder.
+    When the session names none, a folder under the session's warehouse location is used. On a
+    cluster that must not be a local folder, which other machines can't read.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -32,6 +32,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -64,27 +66,29 @@ def input_bytes(spark: SparkSession, location: str, names: tuple[str, ...]) -> i
     return total
 
 
+SCAN_BYTES = 128 * 1024 * 1024
+
+
 def recommended_settings(
     stored_bytes: int,
     executor_cores: int,
-    target_partition_bytes: int = 128 * 1024 * 1024,
-    expansion: float = 3.0,
+    target_partition_bytes: int = 1024 * 1024 * 1024,
+    shuffled_share: float = 0.3,
 ) -> dict[str, str]:
     """Session settings sized for ``stored_bytes`` of compressed Parquet input.
 
-    The first shuffle of the ledger carries roughly the scanned feeds decoded, which is a few
-    times their compressed size (``expansion``). Shuffle partitions are sized so each holds about
-    ``target_partition_bytes`` before adaptive execution coalesces small ones, and never fewer
+    Column pruning and map-side reduction leave about ``shuffled_share`` of the stored bytes to be
+    shuffled. Shuffle partitions are sized so each holds about ``target_partition_bytes`` before adaptive execution coalesces small ones, and never fewer
     than two waves of tasks over ``executor_cores``. Adaptive execution, its skew-join split and
     partition coalescing stay on; broadcasts are left to adaptive execution's measured sizes.
     """
-    shuffled = int(stored_bytes * expansion)
+    shuffled = int(stored_bytes * shuffled_share)
     partitions = max(2 * executor_cores, -(-shuffled // target_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(SCAN_BYTES),
         "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(SCAN_BYTES),
     }

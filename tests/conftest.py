@@ -6,13 +6,19 @@ import datetime as dt
 import os
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+import settlewatch
 from settlewatch.schemas import SOURCE_SCHEMAS
 from settlewatch.sources import sources_from_frames
 
+# Python workers import the package from the folder that holds it.
+ROOT = str(Path(settlewatch.__file__).parents[1])
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))
+
 AS_OF = dt.date(2024, 3, 20)
 
 

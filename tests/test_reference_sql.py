@@ -1,4 +1,4 @@
-"""Every job against its independently written reference SQL, on the packaged test tables."""
+"""Jobs against their reference SQL, on tables of several sizes."""
 
 from __future__ import annotations
 
@@ -12,42 +12,7 @@ from settlewatch.reference_sql import reference_sql
 from sqlcheck import assert_same, duck_connection
 
 ALL_JOBS = sorted(reference_sql())
-CORE_JOBS = [
-    "forwarded_past_due",
-    "effective_post_confirmations",
-    "effective_close_confirmations",
-    "correlate_feeds",
-    "issue_ledger",
-    "summary_report",
-    "customer_report",
-    "provider_report",
-    "unmatched_overrides",
-    "applied_overrides",
-]
-# Jobs that read the validated ledger: on tables with a bad ledger row they must fail.
-LEDGER_JOBS = {
-    "aged_issues",
-    "issues_for_owner",
-    "project_detail",
-    "publish_closed_loop_reports",
-    "issue_ledger",
-    "issue_ledger_own_isa",
-    "summary_report",
-    "customer_report",
-    "provider_report",
-    "summarize_issues",
-    "order_summary",
-    "order_detail",
-    "enrich_accounting",
-    "with_empty_placeholder",
-    "conform_ledger",
-    "publish_report",
-    "unrouted_issues",
-    "stream_issue_ledger",
-    "stuck_invoice_totals",
-    "stuck_invoice_aging",
-    "carrier_issue_trend",
-}
+FAILING = ["issue_ledger", "summary_report", "customer_report", "aged_issues", "issues_for_owner", "unrouted_issues"]
 
 
 @pytest.fixture(scope="module")
@@ -68,8 +33,8 @@ def test_job_matches_reference_sql(spark, small, name):
     assert_same(spark, con, name, path)
 
 
-@pytest.mark.parametrize("name", CORE_JOBS)
-def test_core_job_matches_reference_sql_medium(spark, medium, name):
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_job_matches_reference_sql_medium(spark, medium, name):
     path, con = medium
     assert_same(spark, con, name, path)
 
@@ -83,13 +48,13 @@ def odd(data_root):
     return path, duck_connection(path)
 
 
-@pytest.mark.parametrize("name", [n for n in ALL_JOBS if n not in LEDGER_JOBS])
+@pytest.mark.parametrize("name", ALL_JOBS)
 def test_job_on_odd_rows(spark, odd, name):
     path, con = odd
     assert_same(spark, con, name, path)
 
 
-@pytest.mark.parametrize("name", ["issue_ledger", "summary_report", "customer_report"])
+@pytest.mark.parametrize("name", FAILING)
 def test_ledger_jobs_fail_on_odd_rows(spark, odd, name):
     path, _ = odd
     with pytest.raises(PySparkException, match="ledger carrier null"):

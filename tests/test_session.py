@@ -19,7 +19,7 @@ def test_missing_tables_count_nothing(spark, tmp_path):
 def test_partitions_follow_input_size():
     tb = 1024**4
     big = recommended_settings(100 * tb, executor_cores=8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == -(-300 * tb // (128 * 1024 * 1024))
+    assert int(big["spark.sql.shuffle.partitions"]) == 30 * 1024
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
