@@ -68,7 +68,7 @@ def test_bill_rows_are_reduced_before_the_accounting_join(spark, data_root):
 
 
 def test_response_percentiles_are_combined_before_the_shuffle(spark, data_root):
-    text = plan_text(jobs.carrier_response_times(spark, f"{data_root}/sf0.001"))
-    final, partial = text.find("percentile_approx(post_days"), text.find("partial_percentile_approx")
+    text = plan_text(jobs.carrier_response_times(spark, f"{data_root}/sf0.001")).replace("percentile_disc", "percentiledisc")
+    final, partial = text.find("percentiledisc(post_days"), text.find("partial_percentiledisc")
     exchange = text.find("Exchange hashpartitioning(carrier")
     assert 0 <= final < exchange < partial
