@@ -148,7 +148,7 @@ def test_licenses_are_found_in_long_texts(spark):
 
 
 def test_page_labeller_on_unseen_layouts():
-    model = page_text.train_labeller(WORDS, pages=640)
+    model = page_text.train_labeller(WORDS)
     writer, right, total = PageWriter(WORDS, 77), 0, 0
     for _ in range(150):
         rows, labels = page_text.labelled_page(writer.page())
