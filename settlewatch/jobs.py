@@ -1,8 +1,8 @@
 """Runnable jobs: one function per report, check or building block, each ``(spark, source_dir)``.
 
-``source_dir`` is a folder holding one ``<table>.parquet`` per source table. Every job reads
+``source_dir`` is a folder holding one ``<table>.parquet`` per source table, or a catalog schema. Every job reads
 the whole tables, canonicalizes coded values on read and returns a DataFrame; nothing is
-collected. Jobs that age invoices take ``as_of`` (default: the packaged report date) and read it
+collected. Jobs that age invoices take ``as_of`` (default: the packaged report date; None: today) and read it
 once, so all rows and reports of a run share one date.
 """
 
@@ -22,6 +22,7 @@ from .operators import reporting as _reporting
 from .operators import updates as _updates
 from .operators import validation as _validation
 from .plans import audits as _audits
+from .plans import follow_up as _follow_up
 from .plans import ledger as _ledger
 from .plans import reports as _reports
 from .plans import response_times as _response_times
@@ -29,6 +30,7 @@ from .plans import scope as _scope
 from .schemas import SOURCE_NAMES, SUMMARY_HEADERS
 from .session import as_of_date as _as_of_date
 from .session import checkpoint_dir as _checkpoint_dir
+from .sources import load_source_catalog as _load_source_catalog
 from .sources import publish_report as _publish_report
 from .sources import read_sources, scan_source as _scan_source
 from .streaming import issue_ledger as _stream_ledger
@@ -50,7 +52,7 @@ def _sources(spark: SparkSession, source_dir: str, config: Config = DEFAULT_CONF
 
 
 def _ledger_of(spark, source_dir, as_of, config=DEFAULT_CONFIG) -> DataFrame:
-    return _ledger.issue_ledger(_sources(spark, source_dir, config), as_of, config)
+    return _ledger.issue_ledger(_sources(spark, source_dir, config), _as_of_date(spark, as_of), config)
 
 
 def _checkpointed_ledger(spark, source_dir, as_of, config=DEFAULT_CONFIG) -> DataFrame:
@@ -71,6 +73,11 @@ def scan_source(spark: SparkSession, source_dir: str, name: str = "post_confirma
     return _scan_source(spark, source_dir, name)
 
 
+def load_source_catalog(spark: SparkSession, source_dir: str, schema: str = "payments") -> DataFrame:
+    """Load the source files into tables of a catalog schema, which can then stand for ``source_dir``."""
+    return _load_source_catalog(spark, source_dir, schema)
+
+
 def canonical_values(spark: SparkSession, source_dir: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Each distinct stored coded value and the canonical spelling jobs read it as."""
     raw = {name: _scan_source(spark, source_dir, name) for name in SOURCE_NAMES}
@@ -87,10 +94,10 @@ def as_of_date(
     )
 
 
-def age_in_days(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def age_in_days(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Calendar days past due of every invoice."""
     inv = _scan_source(spark, source_dir, "invoices")
-    return inv.select("invoice_id", fx.age_in_days("due_at", as_of).alias("days_past_due"))
+    return inv.select("invoice_id", fx.age_in_days("due_at", _as_of_date(spark, as_of)).alias("days_past_due"))
 
 
 def truncate_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -193,44 +200,44 @@ def distinct_messages(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- scope and feeds ---------------------------------------------------------------------
 
 
-def open_past_due(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def open_past_due(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Open invoices due before the as-of date, stored columns unchanged."""
-    return _scope.open_past_due(_scan_source(spark, source_dir, "invoices"), as_of)
+    return _scope.open_past_due(_scan_source(spark, source_dir, "invoices"), _as_of_date(spark, as_of))
 
 
-def join_invoices(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def join_invoices(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Latest payment requests joined to open, past-due invoices (no deduplication)."""
     src = _sources(spark, source_dir)
     latest = _latest.latest_per_key(src.payment_requests, ["invoice_id"])
-    return _scope.join_invoices(latest, _scope.open_past_due(src.invoices, as_of))
+    return _scope.join_invoices(latest, _scope.open_past_due(src.invoices, _as_of_date(spark, as_of)))
 
 
-def forwarded_past_due(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def forwarded_past_due(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """The run's scope: open, past-due invoices with their latest request."""
-    return _scope.forwarded_past_due(_sources(spark, source_dir), as_of)
+    return _scope.forwarded_past_due(_sources(spark, source_dir), _as_of_date(spark, as_of))
 
 
-def restrict_to_scope(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def restrict_to_scope(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """824A rows of in-scope invoices, stored columns unchanged."""
     src = _sources(spark, source_dir)
     raw_posts = _scan_source(spark, source_dir, "post_confirmations")
-    return _joins.restrict_to_scope(raw_posts, _scope.forwarded_past_due(src, as_of), spread=16)
+    return _joins.restrict_to_scope(raw_posts, _scope.forwarded_past_due(src, _as_of_date(spark, as_of)), spread=16)
 
 
 def effective_post_confirmations(
-    spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE
+    spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE
 ) -> DataFrame:
     """Surviving 824A rows of the scope."""
     src = _sources(spark, source_dir)
-    return _scope.effective_post_confirmations(src, _scope.forwarded_past_due(src, as_of))
+    return _scope.effective_post_confirmations(src, _scope.forwarded_past_due(src, _as_of_date(spark, as_of)))
 
 
 def effective_close_confirmations(
-    spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE
+    spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE
 ) -> DataFrame:
     """Latest 824B rows per in-scope invoice and check, with their errors."""
     src = _sources(spark, source_dir)
-    scope = _scope.forwarded_past_due(src, as_of)
+    scope = _scope.forwarded_past_due(src, _as_of_date(spark, as_of))
     return _scope.effective_close_confirmations(src, scope.select("invoice_id", "amount").distinct())
 
 
@@ -243,9 +250,9 @@ def attach_errors(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def correlate_feeds(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def correlate_feeds(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Each scope row with every surviving 824A and latest 824B row of its invoice."""
-    corr = _ledger.correlated_feeds(_sources(spark, source_dir), as_of)
+    corr = _ledger.correlated_feeds(_sources(spark, source_dir), _as_of_date(spark, as_of))
     return corr.select(
         "invoice_id",
         "forwarded_file",
@@ -258,9 +265,9 @@ def correlate_feeds(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFA
     )
 
 
-def with_defaults(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def with_defaults(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Scope rows with the ledger's placeholder columns."""
-    scope = _scope.forwarded_past_due(_sources(spark, source_dir), as_of)
+    scope = _scope.forwarded_past_due(_sources(spark, source_dir), _as_of_date(spark, as_of))
     return _ledger.with_defaults(scope.select("invoice_id")).select(
         "invoice_id", *_ledger.PLACEHOLDER_FIELDS, "reviewed_at"
     )
@@ -270,11 +277,11 @@ def with_defaults(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAUL
 
 
 def _rule_view(spark, source_dir, as_of, cols, rule_name, rule) -> DataFrame:
-    corr = _ledger.correlated_feeds(_sources(spark, source_dir), as_of)
+    corr = _ledger.correlated_feeds(_sources(spark, source_dir), _as_of_date(spark, as_of))
     return corr.select(*cols, rule.alias(rule_name))
 
 
-def issue_category(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def issue_category(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Where each correlated row is stuck."""
     c = F.col
     rule = fx.issue_category(c("post_file"), c("result_type"), c("close_file"), c("close_error"))
@@ -282,7 +289,7 @@ def issue_category(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAU
     return _rule_view(spark, source_dir, as_of, cols, "issue_category", rule)
 
 
-def payment_state(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def payment_state(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Lifecycle state of each correlated row."""
     c = F.col
     rule = fx.payment_state(c("post_file"), c("result_type"), c("close_file"), c("close_error"))
@@ -290,14 +297,14 @@ def payment_state(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAUL
     return _rule_view(spark, source_dir, as_of, cols, "payment_state", rule)
 
 
-def issue_owner(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def issue_owner(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Who must act on each correlated row, before reassignment and overrides."""
     rule = fx.issue_owner(F.col("close_file"), F.col("close_error"))
     cols = ("invoice_id", "close_file", "close_error")
     return _rule_view(spark, source_dir, as_of, cols, "issue_owner", rule)
 
 
-def post_action(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def post_action(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Effective 824A result of each correlated row."""
     rule = fx.post_action(F.col("result_type"), F.col("post_error"), F.col("close_file"))
     cols = ("invoice_id", "result_type", "post_error", "close_file")
@@ -307,39 +314,39 @@ def post_action(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_
 # --- ledger ------------------------------------------------------------------------------
 
 
-def project_ledger(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def project_ledger(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """The 31 initial ledger columns of every correlated row."""
-    corr = _ledger.correlated_feeds(_sources(spark, source_dir), as_of)
-    return _ledger.project_ledger(corr, as_of)
+    day = _as_of_date(spark, as_of)
+    return _ledger.project_ledger(_ledger.correlated_feeds(_sources(spark, source_dir), day), day)
 
 
-def conform_ledger(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def conform_ledger(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Projected ledger rows in declared types; fails the job on any violation."""
     return _validation.conform_ledger(project_ledger(spark, source_dir, as_of))
 
 
-def reassign_owner(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def reassign_owner(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Projected ledger with accepted-unpaid rows handed to the provider."""
     out = _updates.reassign_owner(project_ledger(spark, source_dir, as_of))
     return out.select("invoice_id", "issue_category", "issue_owner", "check_number", "issue_details")
 
 
-def applicable_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def applicable_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Overrides matching a current ledger row on invoice and category."""
     src = _sources(spark, source_dir)
-    base = _ledger.initial_ledger(src, as_of)
+    base = _ledger.initial_ledger(src, _as_of_date(spark, as_of))
     return _updates.applicable_overrides(src.review_overrides, base)
 
 
-def latest_override(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def latest_override(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Each invoice's one applicable override."""
     src = _sources(spark, source_dir)
-    return _ledger.effective_overrides(src, _ledger.initial_ledger(src, as_of))
+    return _ledger.effective_overrides(src, _ledger.initial_ledger(src, _as_of_date(spark, as_of)))
 
 
-def apply_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def apply_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Ledger rows after reviewers' overrides (before the grace delete)."""
-    out = _ledger.overridden_ledger(_sources(spark, source_dir), as_of)
+    out = _ledger.overridden_ledger(_sources(spark, source_dir), _as_of_date(spark, as_of))
     return out.select(
         "invoice_id",
         "issue_category",
@@ -352,9 +359,9 @@ def apply_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFA
     )
 
 
-def drop_in_grace(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def drop_in_grace(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Overridden ledger rows outside the grace period."""
-    out = _updates.drop_in_grace(_ledger.overridden_ledger(_sources(spark, source_dir), as_of))
+    out = _updates.drop_in_grace(_ledger.overridden_ledger(_sources(spark, source_dir), _as_of_date(spark, as_of)))
     return out.select(*LEDGER_KEY_VIEW)
 
 
@@ -366,26 +373,26 @@ def accounting_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def enrich_accounting(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def enrich_accounting(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """The five accounting fields of every ledger invoice."""
     ledger = _ledger_of(spark, source_dir, as_of)
     return ledger.select("invoice_id", *_updates.ACCOUNTING_FIELDS).distinct()
 
 
-def issue_ledger(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def issue_ledger(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """The validated 31-column issue ledger."""
     return _ledger_of(spark, source_dir, as_of)
 
 
-def issue_ledger_own_isa(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def issue_ledger_own_isa(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """The issue ledger with the 824B file text naming the 824B's own interchange number."""
     config = dataclasses.replace(DEFAULT_CONFIG, close_info_own_isa=True)
     return _ledger_of(spark, source_dir, as_of, config)
 
 
-def ledger_violations(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def ledger_violations(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Values that would fail the ledger's validation."""
-    return _audits.all_ledger_violations(_sources(spark, source_dir), as_of)
+    return _audits.all_ledger_violations(_sources(spark, source_dir), _as_of_date(spark, as_of))
 
 
 def source_contract_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -396,7 +403,7 @@ def source_contract_violations(spark: SparkSession, source_dir: str) -> DataFram
 # --- reports -----------------------------------------------------------------------------
 
 
-def aged_issues(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def aged_issues(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Ledger rows forwarded more than the report age ago."""
     return _reports.aged_issues(_ledger_of(spark, source_dir, as_of)).select(*LEDGER_KEY_VIEW)
 
@@ -404,7 +411,7 @@ def aged_issues(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_
 def issues_for_owner(
     spark: SparkSession,
     source_dir: str,
-    as_of: _dt.date = DEFAULT_REPORT_DATE,
+    as_of: _dt.date | None = DEFAULT_REPORT_DATE,
     owner: str = DEFAULT_CONFIG.customer,
 ) -> DataFrame:
     """Ledger rows routed to one owner."""
@@ -412,31 +419,31 @@ def issues_for_owner(
     return rows.select(*LEDGER_KEY_VIEW)
 
 
-def summarize_issues(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def summarize_issues(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Ledger row count and amount per carrier, currency, category and owner (no age filter)."""
     return _reporting.summarize_issues(_ledger_of(spark, source_dir, as_of))
 
 
-def summary_report(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def summary_report(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """The summary report, largest groups first."""
     return _reports.summary_report(_ledger_of(spark, source_dir, as_of))
 
 
 def stuck_invoice_summary(
-    spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE
+    spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE
 ) -> DataFrame:
     """The summary before reviewers' overrides and accounting fields."""
-    base = _ledger.initial_ledger(_sources(spark, source_dir), as_of)
+    base = _ledger.initial_ledger(_sources(spark, source_dir), _as_of_date(spark, as_of))
     aged = _updates.drop_in_grace(base).where(F.col("days_since_forwarded") > DEFAULT_CONFIG.report_age_days)
     return _reporting.summarize_issues(aged).orderBy(*_reporting.summary_order())
 
 
-def customer_report(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def customer_report(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Detail report of the customer's stuck invoices."""
     return _reports.customer_report(_checkpointed_ledger(spark, source_dir, as_of))
 
 
-def provider_report(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def provider_report(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Detail report of the provider's stuck invoices."""
     return _reports.provider_report(_checkpointed_ledger(spark, source_dir, as_of))
 
@@ -444,24 +451,24 @@ def provider_report(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFA
 def with_empty_placeholder(
     spark: SparkSession,
     source_dir: str,
-    as_of: _dt.date = DEFAULT_REPORT_DATE,
+    as_of: _dt.date | None = DEFAULT_REPORT_DATE,
     owner: str = DEFAULT_CONFIG.customer,
 ) -> DataFrame:
     """Detail report of one owner, with a 'No Records' row when nothing qualifies."""
     return _reports.detail_report(_checkpointed_ledger(spark, source_dir, as_of), owner)
 
 
-def unrouted_issues(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def unrouted_issues(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Aged rows of owners other than provider and customer."""
-    return _audits.unrouted_issues(_ledger_of(spark, source_dir, as_of))
+    return _audits.unrouted_issues(_ledger_of(spark, source_dir, _as_of_date(spark, as_of)))
 
 
-def project_detail(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def project_detail(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Every ledger row in detail-report columns, without filters."""
     return _reporting.project_detail(_ledger_of(spark, source_dir, as_of))
 
 
-def order_summary(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def order_summary(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Issue summary rows with their 1-based position, largest groups first."""
     summary = _reporting.summarize_issues(_ledger_of(spark, source_dir, as_of))
     ranked = _reporting.with_position(summary, _reporting.summary_order())
@@ -470,7 +477,7 @@ def order_summary(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAUL
     )
 
 
-def order_detail(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def order_detail(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Customer detail rows with their 1-based position in report order."""
     detail = _reports.customer_report(_checkpointed_ledger(spark, source_dir, as_of))
     ranked = _reporting.with_position(detail, _reporting.detail_order())
@@ -482,7 +489,7 @@ def order_detail(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT
 def publish_report(
     spark: SparkSession,
     source_dir: str,
-    as_of: _dt.date = DEFAULT_REPORT_DATE,
+    as_of: _dt.date | None = DEFAULT_REPORT_DATE,
     target: str | None = None,
 ) -> DataFrame:
     """Replace ``target`` (default: the summary report folder) with the summary, read back."""
@@ -505,14 +512,14 @@ def publish_closed_loop_reports(
 # --- audits ------------------------------------------------------------------------------
 
 
-def applied_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def applied_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Overrides that changed ledger rows, with owner before and after."""
-    return _audits.applied_overrides(_sources(spark, source_dir), as_of)
+    return _audits.applied_overrides(_sources(spark, source_dir), _as_of_date(spark, as_of))
 
 
-def unmatched_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def unmatched_overrides(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Overrides of ledger invoices that do not apply, and why."""
-    return _audits.unmatched_overrides(_sources(spark, source_dir), as_of)
+    return _audits.unmatched_overrides(_sources(spark, source_dir), _as_of_date(spark, as_of))
 
 
 def reviewer_activity(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
@@ -520,6 +527,31 @@ def reviewer_activity(spark: SparkSession, source_dir: str, as_of: _dt.date | No
     return _audits.reviewer_activity(_sources(spark, source_dir), _as_of_date(spark, as_of))
 
 
+# --- follow-up lists ---------------------------------------------------------------------
+
+
+def past_due_coverage(
+    spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Every open, past-due invoice: reported as stuck, or why not."""
+    return _follow_up.past_due_coverage(_sources(spark, source_dir), _as_of_date(spark, as_of))
+
+
+def accounting_gaps(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Forwarded, past-due invoices without accounting fields, and the missing link."""
+    return _follow_up.accounting_gaps(_sources(spark, source_dir), _as_of_date(spark, as_of))
+
+
+def payment_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Paid against invoiced amount of every invoice with payments."""
+    return _follow_up.payment_reconciliation(_sources(spark, source_dir))
+
+
+def unmatched_messages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages and errors whose invoice, request or file is missing."""
+    return _follow_up.unmatched_messages(_sources(spark, source_dir))
+
+
 # --- incremental and streaming -----------------------------------------------------------
 
 
@@ -536,25 +568,25 @@ def upsert_latest_messages(spark: SparkSession, source_dir: str, state_dir: str
 def stream_issue_ledger(
     spark: SparkSession,
     source_dir: str,
-    as_of: _dt.date = DEFAULT_REPORT_DATE,
+    as_of: _dt.date | None = DEFAULT_REPORT_DATE,
     state_dir: str | None = None,
 ) -> DataFrame:
     """The issue ledger maintained incrementally as messages arrive; returns the stored ledger."""
-    return _stream_ledger.run_issue_ledger(spark, source_dir, as_of, state_dir)
+    return _stream_ledger.run_issue_ledger(spark, source_dir, _as_of_date(spark, as_of), state_dir)
 
 
 
-def stuck_invoice_totals(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def stuck_invoice_totals(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Aged stuck invoices counted once each per carrier, currency, category and owner."""
     return _reports.stuck_invoice_totals(_ledger_of(spark, source_dir, as_of))
 
 
-def stuck_invoice_aging(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def stuck_invoice_aging(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Distinct aged stuck invoices per owner, category and days-past-due bucket."""
     return _reports.stuck_invoice_aging(_ledger_of(spark, source_dir, as_of))
 
 
-def carrier_issue_trend(spark: SparkSession, source_dir: str, as_of: _dt.date = DEFAULT_REPORT_DATE) -> DataFrame:
+def carrier_issue_trend(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
     """Stuck invoices per carrier, currency, week of their last response and issue category."""
     return _reports.carrier_issue_trend(_ledger_of(spark, source_dir, as_of))
 

@@ -61,6 +61,11 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 
 SOURCE_NAMES = tuple(SOURCE_SCHEMAS)
 
+# All stored tables: the sources of the reports, and the invoices' status history.
+STORED_SCHEMAS: dict[str, T.StructType] = SOURCE_SCHEMAS | {
+    "invoice_status_changes": _struct(("change_id", ID), ("invoice_id", S), ("status", S), ("changed_at", TS)),
+}
+
 # The three message feeds and the columns that form a feed's "latest message" group.
 FEED_GROUPS: dict[str, tuple[str, ...]] = {
     "payment_requests": ("invoice_id",),

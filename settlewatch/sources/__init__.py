@@ -10,6 +10,7 @@ from .scan import (
     sources_from_frames,
     table_path,
 )
+from .catalog import load_source_catalog
 from .sinks import publish_report, read_published, write_replacing
 
 __all__ = [
@@ -17,6 +18,7 @@ __all__ = [
     "Sources",
     "canonical_sources",
     "conform_source",
+    "load_source_catalog",
     "publish_report",
     "read_published",
     "read_sources",

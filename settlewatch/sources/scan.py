@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.canonical import canonical_spellings, canonicalize
-from ..schemas import SOURCE_SCHEMAS
+from ..schemas import SOURCE_SCHEMAS, STORED_SCHEMAS
 
 
 class SourceSchemaError(ValueError):
@@ -61,33 +61,20 @@ def conform_source(df: DataFrame, schema: T.StructType, name: str = "source") ->
     return df.select(*cols)
 
 
-_STORED_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
-
-
-def stored_schema(spark: SparkSession, path: str) -> T.StructType:
-    """The schema stored in a Parquet table, inferred once per path and modification.
-
-    Inference runs a small Spark job that reads file footers; a job that reads the same
-    unchanged table again reuses the schema instead.
-    """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    key = (status.getPath().toString(), status.getModificationTime(), status.getLen())
-    if key not in _STORED_SCHEMAS:
-        _STORED_SCHEMAS[key] = spark.read.parquet(path).schema
-    return _STORED_SCHEMAS[key]
+def stored_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Table ``name`` as stored: of a catalog schema called ``location``, else of a folder."""
+    if "/" not in location and spark.catalog.databaseExists(location):
+        return spark.table(f"`{location}`.`{name}`")
+    return spark.read.parquet(table_path(location, name))
 
 
 def scan_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Every stored row of one source table with its declared column names and types.
 
-    No filtering, trimming, canonicalization or deduplication. Column pruning and filters
-    applied later still reach the Parquet scan.
+    ``location`` is a folder or a catalog schema. No filtering, trimming, canonicalization or
+    deduplication. Column pruning and filters applied later still reach the Parquet scan.
     """
-    path = table_path(location, name)
-    stored = spark.read.schema(stored_schema(spark, path)).parquet(path)
-    return conform_source(stored, SOURCE_SCHEMAS[name], name)
+    return conform_source(stored_table(spark, location, name), STORED_SCHEMAS[name], name)
 
 
 @dataclass(frozen=True)
