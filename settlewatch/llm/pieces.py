@@ -1,11 +1,11 @@
 """Encode texts into SentencePiece BPE pieces with seeded merge dropout, and decode them without loss.
 
 The vocabulary of a SentencePiece BPE model with byte fallback is used as it is. Text is cut into
-units that no piece crosses: a run of blanks with the word after it, or a line break. Each distinct
-unit starts as characters and merges its best pair again and again. Dropout skips a candidate
-merge when a hash of seed, stream, unit and the merge's place in the unit falls under the dropout
-rate, so that the same seed always gives the same pieces and another seed gives others. Documents
-are dealt into streams by a hash of their text, and a word is cut differently in each stream.
+units that no piece crosses: a run of blanks with the word after it, or a line break. Each unit
+starts as characters and merges its best pair again and again. Dropout skips a candidate merge when
+a hash of seed, text, the unit's place in the text and the merge's place in the unit falls under the
+dropout rate. Each occurrence of a word is so drawn anew, while the same seed always gives the same
+pieces for a text and another seed gives others.
 """
 
 from __future__ import annotations
@@ -156,8 +156,13 @@ def _merge_short(model: PieceModel, points: np.ndarray, keys: np.ndarray, length
         rank[ok] = found
         agenda[rows, left] = rank
 
-    for start in range(width - 1):
-        refresh(row, np.full(n, start))
+    if width > 1:
+        found = model.merge_order(pieces[:, : width - 1].ravel(), pieces[:, 1:width].ravel())
+        if dropout > 0:
+            hit = np.flatnonzero(found < LAST)
+            rows, left = np.divmod(hit, width - 1)
+            found[hit[_skipped(keys[rows], left, left + 1, left + 2, dropout)]] = LAST
+        agenda[:, : width - 1] = found.reshape(n, width - 1)
     while width > 1:
         best = agenda.argmin(axis=1)
         rank = agenda[row, best]
@@ -269,17 +274,18 @@ def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.nda
     return values[shift + np.arange(len(shift))]
 
 
-def _stored_units(model: PieceModel, units: np.ndarray, keys: np.ndarray, dropout: float):
-    """Where the store holds the pieces of each unit, and how many; new units are encoded first.
+def _stored_units(model: PieceModel, units: np.ndarray):
+    """Where the store holds the pieces of each unit without dropout, and how many; new units are encoded first.
 
     The store lasts as long as the process, since words return in later texts, and starts anew
     when it holds KNOWN_UNITS units.
     """
     if len(model.known) > KNOWN_UNITS:
         model.forget()
+    keys = pd.util.hash_array(units, categorize=False)
     new = np.flatnonzero(~np.isin(keys, model.known))
     if len(new):
-        pieces, counts = encode_units(model, list(units[new]), keys[new], dropout)
+        pieces, counts = encode_units(model, list(units[new]), keys[new])
         known = np.concatenate([model.known, keys[new]])
         slots = np.concatenate([model.slots, np.arange(len(model.slots), len(known))])
         order = np.argsort(known)
@@ -291,28 +297,27 @@ def _stored_units(model: PieceModel, units: np.ndarray, keys: np.ndarray, dropou
 
 
 def encode_texts(
-    model: PieceModel, texts: list[str], dropout: float = 0.0, seed: int = 0, streams: int = 1
+    model: PieceModel, texts: list[str], dropout: float = 0.0, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of all texts in a row, and the offset at which each text starts."""
     units, offsets = flatten([UNITS.findall(" " + t) if t else [] for t in texts])
     if not units:
         return np.zeros(0, dtype=np.int32), np.zeros(len(texts) + 1, dtype=np.int64)
-    values = np.empty(len(units), dtype=object)
-    values[:] = units
-    codes, distinct = pd.factorize(values)
-    if dropout > 0 and streams > 1:
-        stream = (hash_strings(texts) % np.uint64(streams)).astype(np.int64)
-        both, codes = np.unique(codes * streams + np.repeat(stream, np.diff(offsets)), return_inverse=True)
-        distinct, salt = distinct[both // streams], both % streams
+    if dropout > 0:
+        salt = mix(np.uint64(seed % 2**64) + mix(np.float64(dropout).view(np.uint64)[None]))
+        counts = np.diff(offsets)
+        place = np.arange(len(units)) - np.repeat(offsets[:-1], counts)
+        keys = mix(np.repeat(mix(hash_strings(texts) ^ salt), counts) + place.astype(np.uint64))
+        pieces, per_unit = encode_units(model, units, keys, dropout)
     else:
-        salt = np.zeros(len(distinct), dtype=np.int64)
-    rate = np.float64(dropout).view(np.uint64)
-    salt = mix(np.uint64(seed % 2**64) + (salt.astype(np.uint64) << np.uint64(40)) + mix(rate[None]))
-    keys = mix(pd.util.hash_array(distinct, categorize=False) ^ salt)
-    starts, counts = _stored_units(model, distinct, keys, dropout)
-    per_unit = counts[codes]
+        values = np.empty(len(units), dtype=object)
+        values[:] = units
+        codes, distinct = pd.factorize(values)
+        starts, counts = _stored_units(model, distinct)
+        per_unit = counts[codes]
+        pieces = gather(model.stored, starts[codes], per_unit)
     ends = np.concatenate([[0], np.cumsum(per_unit)])
-    return gather(model.stored, starts[codes], per_unit), ends[offsets]
+    return pieces, ends[offsets]
 
 
 def decode_pieces(model: PieceModel, pieces: np.ndarray, offsets: np.ndarray) -> list[str]:
@@ -330,7 +335,6 @@ def encode_pieces(
     text_column: str = "text",
     dropout: float = 0.1,
     seed: int = 0,
-    streams: int = 4,
 ) -> DataFrame:
     """Each row's piece ids: columns id, ``pieces`` (int array), ``n_pieces`` and ``restored``.
 
@@ -340,7 +344,7 @@ def encode_pieces(
 
     def encode(part: pd.DataFrame) -> pd.DataFrame:
         tables, texts = piece_model(model), part["text"].tolist()
-        pieces, offsets = encode_texts(tables, texts, dropout, seed, streams)
+        pieces, offsets = encode_texts(tables, texts, dropout, seed)
         return pd.DataFrame(
             {
                 "id": part["id"],

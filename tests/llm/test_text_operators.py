@@ -60,6 +60,23 @@ def test_pieces_equal_the_library_without_dropout_and_restore_texts_with_it(spar
     assert decoded == dict(enumerate(["", *texts]))
 
 
+def test_dropout_is_drawn_for_each_occurrence_of_a_word(model):
+    tables, word = pieces.piece_model(model), " international"
+
+    def cuts(texts):
+        found, offsets = pieces.encode_texts(tables, texts, dropout=0.3)
+        seen = []
+        for a, b in zip(offsets[:-1], offsets[1:], strict=True):
+            ends = np.cumsum([len(tables.piece_bytes[slice(*tables.piece_starts[p : p + 2])]) for p in found[a:b]])
+            seen.append([tuple(ends[(ends > i) & (ends <= i + len(word))] - i) for i in range(0, ends[-1], len(word))])
+        return seen
+
+    inside, alone = cuts([word[1:] + word * 199])[0], cuts([f"{word[1:]} {i}" for i in range(200)])
+    assert len(inside) == 200 and len(set(inside)) > 20
+    assert len({c[0] for c in alone}) > 20
+    assert cuts([word[1:] + word * 199])[0] == inside
+
+
 def test_repeated_line_runs_are_dropped_after_their_first_copy(spark):
     passage, short = text(1, 60, 7), "all the same"
     texts = [f"{text(2)}\n{passage}", f"{short}\n{passage}\n\n{text(3)}", short, passage, f"{passage}\n{passage}", *ODD]
