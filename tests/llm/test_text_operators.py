@@ -164,6 +164,35 @@ def test_licenses_are_found_in_long_texts(spark):
     assert all(r.licenses == [] for i, r in found.items() if i)
 
 
+def test_licenses_are_found_in_usual_wordings(spark):
+    gnu = "{} is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    expected = {
+        "This project is licensed under the MIT License - see the file LICENSE": ["MIT"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "Licensed under CC BY 4.0": ["CC-BY-4.0"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License 3.0": ["CC-BY-SA-3.0"],
+        "see https://creativecommons.org/licenses/by-nc-nd/4.0/": ["CC-BY-NC-ND-4.0"],
+        "Dedicated to all, https://creativecommons.org/publicdomain/zero/1.0/": ["CC0-1.0"],
+        "Licensed under the GNU General Public License, version 3": ["GPL-3.0"],
+        "Licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "You may copy it under the terms of version 2 of the GNU General Public License": ["GPL-2.0"],
+        "Released under GPLv3.": ["GPL-3.0"],
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991": ["GPL-2.0"],
+        "Use of this source code is governed by a BSD-style license": ["BSD"],
+        "It is distributed under the 3-clause BSD license.": ["BSD-3-Clause"],
+        "License: BSD 2-Clause": ["BSD-2-Clause"],
+        gnu.format("This program", "General Public License", 3): ["GPL header", "GPL-3.0"],
+        gnu.format("This program", "Affero General Public License", 3): ["AGPL header", "AGPL-3.0"],
+        gnu.format("This library", "Lesser General Public License", 3): ["LGPL header", "LGPL-3.0"],
+        "The MIT campus and the Apache people, by two new general stores, were open to the public": [],
+        "Hosting is provided by the Apache Software Foundation": [],
+    }
+    rows = scan_licenses(docs(spark, [f"{text(3)}\n{t}\n{text(4)}" for t in expected])).collect()
+    assert {t: r.licenses for t, r in zip(expected, sorted(rows, key=lambda r: r.doc_id), strict=True)} == expected
+
+
 def test_page_labeller_on_unseen_layouts():
     model = page_text.train_labeller(WORDS)
     writer, right, total = PageWriter(WORDS, 77), 0, 0
