@@ -14,15 +14,34 @@ ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "entropy")
 
-WINDOW = 20
-CANDIDATE = rf"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{{{WINDOW},}}"
+#: Windows in characters; a candidate is measured by the longest that fits.
+WINDOWS = (20, 16, 12)
+#: Neighbouring letters that words hardly ever have, and random strings soon do.
+_UNUSUAL = (
+    "j[bcdfghjklmnpqrstvwxz]|q[a-tv-z]|v[bcdfghjkmpqtwxz]|[bcdfghjkmpqtvwxz]x|[bfghjkmpqtvwxz]q|[bcfghkmpqvwxz]j"
+    "|[wx][gjkqvxz]|z[jqx]|[bcdfghjklmnpqrstvwxz]{7}|[aeiou]{5}"
+)
+_TOKEN = "[A-Za-z0-9+/_-]"
+_PIECE = "(?:[0-9]{0,8}+(?:[a-z]?(?:[A-Z]{0,4}+[a-z]{2,}+)++[A-Z]{0,4}+|[A-Z]++|[a-z])?+[0-9]{0,8}+)"
+#: Ordinary words and names made of them, such as camelCase, snake_case and paths, with numbers at their ends.
+WORDS = rf"(?!{_TOKEN}*(?:{_UNUSUAL}|{_UNUSUAL.upper()}))(?:{_PIECE}[+/_-]++)*+{_PIECE}(?!{_TOKEN})"
+CANDIDATE = rf"(?<!{_TOKEN})(?={_TOKEN}{{{WINDOWS[-1]}}})(?!{WORDS}){_TOKEN}+"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-"
-#: Character classes with the least entropy, in bits per character of a window, that marks a secret.
-ENTROPY_LIMITS = (("^[0-9]+$", 99.0), ("^[0-9a-fA-F]+$", 3.2), ("^[0-9a-z_/+-]+$", 3.8), ("^.+$", 3.9))
-#: Well-known harmless strings: UUIDs, dates and versions, file paths, and keys of documentation.
+#: Character classes with the entropy, in bits per character, that 999 of 1,000 random strings of the class
+#: reach in each of WINDOWS.
+ENTROPY_LIMITS = (
+    ("^[0-9]+$", (2.32, 2.11, 1.78)),
+    ("^[0-9a-fA-F]+$", (2.71, 2.48, 2.13)),
+    ("^(?:[a-z]+|[A-Z]+)$", (3.05, 2.77, 2.45)),
+    ("^(?:[0-9a-z_/+-]+|[0-9A-Z_/+-]+)$", (3.25, 2.95, 2.58)),
+    ("^.+$", (3.38, 3.12, 2.75)),
+)
+#: Well-known harmless strings: UUIDs, numbers as long as those of cards, phones and clocks, dates and versions, file
+#: paths, and keys of documentation.
 ALLOWED = (
     "^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    "^[0-9]+([-_/][0-9]+)+$",
+    "^[0-9]{1,19}$",
+    "^[0-9]+([-_/][0-9]+)+(T[0-9]+Z?)?$",
     "^/?([a-z0-9_-]{1,16}/)+[a-z0-9_-]{0,16}$",
     "(?i)example|placeholder|your[_-]?(key|token)",
 )
@@ -47,13 +66,20 @@ def _matches(text: Column, pattern: str, kind: str) -> Column:
     return F.aggregate(pairs, begin, step, lambda state: state["spans"])
 
 
-def window_entropy(match: Column, window: int = WINDOW) -> Column:
+def window_entropy(match: Column, window: Column) -> Column:
     """Highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ``match``.
 
     The window slides by one character at a time: one count falls, one rises, and the sum of
     ``c * log2(c)`` over all counts changes by those terms only. Characters outside ALPHABET count as one.
     """
     codes = F.transform(F.split(match, ""), lambda c: F.position(c, F.lit(ALPHABET)))
+    # As items of an array, codes and window are computed once and not again at each step.
+    known = F.array(F.struct(codes.alias("codes"), window.alias("window")))
+    return F.get(F.transform(known, lambda k: _highest_entropy(k["codes"], k["window"])), F.lit(0))
+
+
+def _highest_entropy(codes: Column, window: Column) -> Column:
+    """The highest entropy of any ``window`` neighbouring items of ``codes``."""
 
     def term(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
@@ -65,24 +91,28 @@ def window_entropy(match: Column, window: int = WINDOW) -> Column:
         risen = F.get(state["counts"], enters) - (enters == leaves).cast("int")
         total = state["total"] - term(fallen) + term(fallen - 1) - term(risen) + term(risen + 1)
         counts = F.transform(state["counts"], lambda c, k: c + (k == enters).cast("int") - (k == leaves).cast("int"))
-        entropy = F.when(i >= window - 1, F.log2(F.lit(float(window))) - total / window).otherwise(F.lit(0.0))
+        entropy = F.when(i >= window - 1, F.log2(window) - total / window).otherwise(F.lit(0.0))
         best = F.greatest(state["best"], entropy)
         return F.struct(counts.alias("counts"), total.alias("total"), best.alias("best"))
 
     begin = F.struct(
         F.array_repeat(F.lit(0), len(ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best")
     )
-    places = F.sequence(F.lit(0), F.greatest(F.length(match) - 1, F.lit(0)))
+    places = F.sequence(F.lit(0), F.greatest(F.size(codes) - 1, F.lit(0)))
     return F.aggregate(places, begin, step, lambda state: state["best"])
 
 
 def _suspicious(match: Column) -> Column:
-    """Whether a candidate is no allowed string and has a window above its class's entropy limit."""
-    limit = F.lit(None).cast("double")
+    """Whether a candidate is no allowed string and has a window that reaches its class's entropy limit."""
+    place, window = F.lit(len(WINDOWS)), F.lit(WINDOWS[-1])
+    for i, size in reversed(list(enumerate(WINDOWS, 1))):
+        place = F.when(F.length(match) >= size, i).otherwise(place)
+        window = F.when(F.length(match) >= size, size).otherwise(window)
+    limits = F.lit(None).cast("array<double>")
     for pattern, bits in reversed(ENTROPY_LIMITS):
-        limit = F.when(match.rlike(pattern), bits).otherwise(limit)
+        limits = F.when(match.rlike(pattern), F.array(*map(F.lit, bits))).otherwise(limits)
     allowed = match.rlike("|".join(f"(?:{p})" for p in ALLOWED))
-    return F.when(allowed, False).otherwise(window_entropy(match) >= limit)
+    return F.when(allowed, False).otherwise(window_entropy(match, window) >= F.element_at(limits, place))
 
 
 def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

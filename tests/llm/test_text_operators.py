@@ -155,6 +155,27 @@ def test_secret_spans(spark):
     assert all((r.known, r.random) == ("", "") for i, r in rows.items() if i > 1)
 
 
+def test_random_keys_of_every_class_are_found_and_words_are_not(spark):
+    # Keys made up for this test.
+    lower, upper, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    classes = [lower + digits, lower + upper + digits, "0123456789ABCDEF", digits, lower + upper, lower]
+    draw, keys = random.Random(4), []
+    for kind, size in [(k, n) for k in classes for n in (14, 17, 20, 24) if k != digits or n >= 20]:
+        keys += [(kind, size, "".join(draw.choices(kind, k=size))) for _ in range(100)]
+    plain = [
+        "internationalization", "Donaudampfschifffahrtsgesellschaft", "getUserAccountSettings2", "max_retry_count_value",
+        "state-of-the-art-solution", "INCOMPREHENSIBILITIES", "src/main/resources/Settings", "4111111111111111",
+        "2024-01-15T101500Z", "anticonstitutionnellement", "----------------------", "xyxyxyxyxyxyxyxyxyxyxyxy1",
+    ]
+    rows = find_secrets(docs(spark, [*(f"see {k} here" for _, _, k in keys), *plain]).repartition(4)).collect()
+    found = {r.doc_id: bool(r.patterns or r.entropic) for r in rows}
+    assert [t for i, t in enumerate(plain, len(keys)) if found[i]] == []
+    missed = {}
+    for i, (kind, size, _) in enumerate(keys):
+        missed[kind, size] = missed.get((kind, size), 0) + (not found[i])
+    assert all(n <= (15 if kind == lower else 5) for (kind, _), n in missed.items()), missed
+
+
 def test_licenses_are_found_in_long_texts(spark):
     notice = NOTICES["MIT text"].split()
     notice[7] = "changed"
