@@ -227,6 +227,15 @@ def test_page_labeller_on_unseen_layouts():
     assert page_text.main_texts(model, [page, "", "<" * 50, "<script>x"])[:2] == ["A & b\nba ra ke", ""]
 
 
+def test_page_labeller_reads_the_whole_path():
+    deep = "<div>" * 20 + f"<p>{text(1, 25, 25)}.</p>" + "</div>" * 20
+    page = f'<article><p>{text(2, 25, 25)}.</p></article><section class="comments">{deep}</section>'
+    (_, article, _), (_, comment, _) = page_text.page_blocks(page)
+    assert sorted(article) == ["<article>", "<p>"]
+    assert sorted(comment) == ["<div>", "<p>", "<section>", "comments"]
+    assert page_text.main_texts(page_text.train_labeller(WORDS), [page]) == [f"{text(2, 25, 25)}."]
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(name, kind, day, url="http://www.A.example/x/?b=2&utm_source=q&a=1#top", tag='"1"', status=200, **more):
         at = None if day is None else dt.datetime(2024, 1, 1) + dt.timedelta(days=day)
