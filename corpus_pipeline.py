@@ -36,9 +36,13 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Of rows that repeat both id and text one stays.
+    """
     copies = near_duplicates(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    single = docs.dropDuplicates(["doc_id", "text"])
+    return single.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
