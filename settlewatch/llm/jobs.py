@@ -13,6 +13,7 @@ from .license_scan import scan_licenses
 from .line_runs import drop_repeated_runs
 from .page_text import extract_main_text
 from .pieces import encode_pieces
+from .repeated_bytes import remove_repeated_bytes
 from .secret_scan import KINDS, find_secrets, span_text
 from .simhash import near_duplicates
 from .winnowing import contamination
@@ -108,3 +109,16 @@ def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every web page's main text and its length in code points."""
     found = extract_main_text(read_table(spark, source_dir, "pages"), ("page_id", "url"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def removed_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's size, what its repeats of 50 bytes or more from earlier documents take, and a digest of the rest."""
+    found = remove_repeated_bytes(read_table(spark, source_dir, "documents"))
+    taken = F.aggregate(F.zip_with("ends", "starts", lambda e, s: e - s), F.lit(0).cast("bigint"), lambda a, n: a + n)
+    return found.select(
+        "doc_id",
+        (F.octet_length("kept") + taken).alias("n_bytes"),
+        taken.alias("n_removed"),
+        F.size("starts").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
