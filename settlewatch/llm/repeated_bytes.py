@@ -4,7 +4,7 @@ A string of ``length`` bytes is a window. Equal windows must meet in one task, s
 to the task of its anchor, the smallest hash among the short byte runs inside it: equal windows have
 equal anchors. Neighbouring windows mostly share theirs and travel together as one segment. First the
 shards learn which anchors several documents hold (see ``shards``), so text that is not repeated never
-travels.
+travels. Whole copies of a document are told by hashes of their text and never travel either.
 
 Each task sorts the suffixes of its segments and derives common prefixes from the Burrows-Wheeler
 transform. Breadth-first backward extension visits the intervals of strings by increasing length, and
@@ -14,15 +14,18 @@ then share a whole window. The smallest document of such a group keeps its bytes
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
 from .batches import mix
 from .shards import REPORT, as_bytes, common_keys, deal, grouped, joined_bytes, listed, ranges, repeated, report, runs_of
 
-GRAM = 24
+GRAM = 16
 #: Windows of one segment at most; a segment's hash reads that many plus a window of bytes.
 SEGMENT = 64
 #: Anchors with more runs than this send each window to a task of its own hash.
@@ -36,10 +39,9 @@ def _hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     grams, lowest = (np.zeros(max(0, len(data) - n + 1), dtype=np.uint64) for n in (GRAM, length))
     for start in range(0, len(lowest), BLOCK):
         part = data[start : start + BLOCK + length - 1].astype(np.uint64) + np.uint64(1)
-        for width in (1, 2, 4):
+        for width in (1, 2, 4, 8):
             part = part[:-width] * np.uint64(pow(FACTOR, width, 1 << 64)) + part[width:]
-        eight = np.uint64(pow(FACTOR, 8, 1 << 64))
-        part = mix((part[:-16] * eight + part[8:-8]) * eight + part[16:])
+        part = mix(part)
         grams[start : start + len(part)] = part
         width, size = 1, length - GRAM + 1
         while width < size:
@@ -51,12 +53,13 @@ def _hashes(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Texts:
-    """The texts of one shard, with their runs of windows that share an anchor."""
+    """The texts of one shard, with their runs of windows that share an anchor; ``known`` lists whole copies."""
 
-    def __init__(self, table: pa.Table, length: int):
+    def __init__(self, table: pa.Table, known: pa.Table, length: int):
         self.data, self.offsets = joined_bytes(table, "text")
         self.ids = table["id"].to_numpy()
         self.length = length
+        self.copied = np.isin(table["row"].to_numpy(), listed(known, "copies"))
         self.grams, lowest = _hashes(self.data, length)
         new = np.ones(len(self.data), dtype=bool)
         new[1 : len(lowest)] = lowest[1:] != lowest[:-1]
@@ -67,7 +70,7 @@ class Texts:
         starts = np.flatnonzero(new)
         owner = np.searchsorted(self.offsets, starts, side="right") - 1
         sizes = np.diff(np.append(starts, len(new)))
-        whole = starts < tails[owner]
+        whole = (starts < tails[owner]) & ~self.copied[owner]
         self.starts, self.sizes, self.owner = starts[whole], sizes[whole], owner[whole]
         self.anchors = lowest[self.starts]
 
@@ -223,10 +226,12 @@ def _without_repeats(texts: Texts, answers: pa.Table) -> pa.Table:
     entry, found = np.repeat(np.arange(len(keys)), high - low), order[ranges(low, high - low)]
     later = first[found] < texts.ids[owner[entry]]
     entry, found = entry[later], found[later]
-    begin = starts[entry] + skip[found]
+    copies = np.flatnonzero(texts.copied & (np.diff(texts.offsets) >= texts.length))
+    begin = np.append(starts[entry] + skip[found], texts.offsets[copies])
+    end = np.append(starts[entry] + skip[found] + sizes[found] + texts.length - 1, texts.offsets[copies + 1])
     change = np.zeros(len(texts.data) + 1, dtype=np.int32)
     np.add.at(change, begin, 1)
-    np.add.at(change, begin + sizes[found] + texts.length - 1, -1)
+    np.add.at(change, end, -1)
     gone = np.cumsum(change[:-1]) > 0
 
     edges = gone.copy()
@@ -248,6 +253,19 @@ def _without_repeats(texts: Texts, answers: pa.Table) -> pa.Table:
     })
 
 
+def _copies(dealt: DataFrame) -> DataFrame:
+    """For each shard the rows whose whole text a document with a smaller id has: list ``copies``.
+
+    The smallest ids are written before they are joined, so that adaptive execution can split a text that
+    very many documents have over several tasks.
+    """
+    prints = {"one": F.xxhash64("text"), "two": F.xxhash64("text", F.lit(1))}
+    first = dealt.groupBy(*(c.alias(k) for k, c in prints.items())).agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    first = first.filter("first < last").drop("last").checkpoint(eager=True)
+    later = dealt.select("id", "row", "shard", *(c.alias(k) for k, c in prints.items())).join(first, list(prints))
+    return later.filter("id > first").groupBy(F.col("shard").alias("shard")).agg(F.collect_list("row").alias("copies"))
+
+
 def remove_repeated_bytes(
     documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", length: int = 50
 ) -> DataFrame:
@@ -259,24 +277,29 @@ def remove_repeated_bytes(
     text alone. Null and empty texts have nothing to remove and keep empty text. Strings never reach over
     the end of a document. ``length`` is at least GRAM.
     """
+    checkpoint_dir(documents.sparkSession)
     largest = F.lit(np.iinfo(np.int64).max)
     texts = documents.select(F.coalesce(F.col(id_column).cast("bigint"), largest).alias("id"), as_bytes(text_column))
-    dealt, shards = deal(texts)
+    dealt, shards = deal(texts.withColumn("row", F.xxhash64("id", "text")))
     buckets = 4 * shards
 
-    def anchors(key: tuple, table: pa.Table) -> pa.Table:
-        return report(key[0].as_py(), shards, *Texts(table, length).anchor_counts())
+    def anchors(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
+        return report(key[0].as_py(), shards, *Texts(table, known, length).anchor_counts())
+
+    def segments(key: tuple, table: pa.Table, known: pa.Table) -> pa.Table:
+        return _packed_segments(Texts(table, known, length), known, key[0].as_py(), buckets)
+
+    def rest(table: pa.Table, known: pa.Table) -> pa.Table:
+        return _without_repeats(Texts(table, known, length), known)
 
-    def segments(key: tuple, table: pa.Table, common: pa.Table) -> pa.Table:
-        return _packed_segments(Texts(table, length), common, key[0].as_py(), buckets)
+    def told(known: DataFrame, function: Callable, schema: str) -> DataFrame:
+        return dealt.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(function, schema)
 
-    common = common_keys(dealt.groupBy("shard").applyInArrow(anchors, REPORT), at_least=2)
-    cut = dealt.groupBy("shard").cogroup(common.groupBy("shard")).applyInArrow(segments, SEGMENTS)
+    known = _copies(dealt)
+    known = known.unionByName(common_keys(told(known, anchors, REPORT), at_least=2), allowMissingColumns=True)
+    cut = told(known, segments, SEGMENTS)
     repeats = cut.groupBy("bucket").applyInArrow(lambda table: _find_repeats(table, length), REPEATS)
-    answers = common.unionByName(repeats, allowMissingColumns=True)
-    result = dealt.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(
-        lambda table, found: _without_repeats(Texts(table, length), found),
-        "id bigint, kept binary, starts array<bigint>, ends array<bigint>",
-    )
+    known = known.unionByName(repeats, allowMissingColumns=True)
+    result = told(known, rest, "id bigint, kept binary, starts array<bigint>, ends array<bigint>")
     kind = documents.schema[id_column].dataType
     return result.select(F.when(F.col("id") < largest, F.col("id")).cast(kind).alias(id_column), "kept", "starts", "ends")
