@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .boosted_trees import score_quality
+from .collocations import collocations
+from .divergence import source_divergence
 from .fertility import fertility_rules
 from .license_scan import scan_licenses
 from .line_runs import drop_repeated_runs
@@ -122,3 +124,13 @@ def removed_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
         F.size("starts").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def vocabulary_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every source of documents, how far its vocabulary lies from that of other sources, and its typical terms."""
+    return source_divergence(read_table(spark, source_dir, "documents"))
+
+
+def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return collocations(read_table(spark, source_dir, "documents"))
