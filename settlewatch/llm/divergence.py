@@ -52,16 +52,19 @@ def _share(count: str, total: str) -> Column:
 
 
 def _compare_sources(counts: pa.Table, sources: pa.Table) -> pa.Table:
-    """Divergence of every two sources over a block of terms."""
-    names = sources["source"].to_pylist()
-    place = {name: i for i, name in enumerate(names)}
+    """Divergence of every two sources over a block of terms, with shares worked out once for each count."""
+    place = {name: i for i, name in enumerate(sources["source"].to_pylist())}
     terms = counts["term"].combine_chunks().dictionary_encode()
-    shares = np.repeat(sources["unseen"].to_numpy()[:, None], len(terms.dictionary), axis=1)
-    shares[[place[s] for s in counts["source"].to_pylist()], terms.indices.to_numpy()] = counts["p"].to_numpy()
-    values = np.zeros((len(names), len(names)), dtype=np.int64)
+    known, cell = np.unique(np.append(0, counts["n"].to_numpy()), return_inverse=True)
+    cells = np.zeros((len(place), len(terms.dictionary)), dtype=np.int64)
+    cells[[place[s] for s in counts["source"].to_pylist()], terms.indices.to_numpy()] = cell[1:]
+    totals = [max(1, n + 2 * v) for n, v in zip(sources["total"].to_pylist(), sources["vocabulary"].to_pylist(), strict=True)]
+    shares = np.array([[1 + 10**9 * (n + 2) // total for n in known.tolist()] for total in totals], dtype=np.int64)
+    shares = np.take_along_axis(shares, cells, axis=1)
+    values = np.zeros((len(place), len(place)), dtype=np.int64)
     for i, own in enumerate(shares):
         values[i, i:] = values[i:, i] = ((shares[i:] - own) ** 2 // (shares[i:] + own)).sum(axis=1)
-    one, other = np.nonzero(~np.eye(len(names), dtype=bool))
+    one, other = np.nonzero(~np.eye(len(place), dtype=bool))
     return pa.table({
         "lang": pa.repeat(sources["lang"][0], len(one)),
         "source": sources["source"].take(pa.array(one)),
@@ -76,8 +79,12 @@ def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     A task compares all sources over one block of terms and returns a sum for each two of them.
     """
     sizes = groups.groupBy("lang").agg(F.expr(f"max(vocabulary) * count(1) DIV {BLOCK_CELLS} + 1 AS blocks"))
-    sources = groups.join(sizes, "lang").select("lang", "source", "unseen", F.expr("explode(sequence(1, blocks)) AS block"))
-    counts = kept.join(sizes, "lang").select("lang", "source", "term", "p", F.expr("pmod(xxhash64(term), blocks) + 1 AS block"))
+    sources = groups.join(sizes, "lang").select(
+        "lang", "source", "total", "vocabulary", F.expr("explode(sequence(1, blocks)) AS block")
+    )
+    counts = kept.join(sizes, "lang").select(
+        "lang", "source", "term", "n", F.expr("pmod(xxhash64(term), blocks) + 1 AS block")
+    )
     sums = counts.groupBy("lang", "block").cogroup(sources.groupBy("lang", "block")).applyInArrow(
         _compare_sources, "lang string, source string, item string, value bigint"
     )
@@ -86,11 +93,12 @@ def _source_pairs(kept: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.withColumn("rank", F.row_number().over(order))
 
 
-def _top_terms(kept: DataFrame, top: int) -> DataFrame:
+def _top_terms(kept: DataFrame, groups: DataFrame, top: int) -> DataFrame:
     """The ``top`` terms of each source that are more frequent there than in the language."""
     group = Window.partitionBy("lang", "source")
     cell = ["lang", "source", "n", "n_lang"]
-    cells = kept.groupBy(*cell, "p", "q").agg(F.count(F.lit(1)).alias("terms")).filter("p > q")
+    cells = kept.groupBy(*cell).agg(F.count(F.lit(1)).alias("terms")).join(groups, ["lang", "source"])
+    cells = cells.withColumns({"p": _share("n", "total"), "q": _share("n_lang", "total_lang")}).filter("p > q")
     cells = cells.withColumn("value", F.expr("(p - q) * (p - q) DIV (p + q)"))
     ranked = cells.groupBy("lang", "source", "value").agg(F.sum("terms").alias("terms"))
     ranked = ranked.withColumn("place", F.row_number().over(group.orderBy(F.desc("value")))).filter(F.col("place") <= top)
@@ -127,12 +135,10 @@ def source_divergence(
     counts = counts.checkpoint(eager=True)
     terms = counts.groupBy("lang", "term").agg(F.sum("n").alias("n_lang"), F.sum("docs").alias("docs"))
     terms = terms.filter(F.col("docs") >= min_documents).drop("docs").checkpoint(eager=True)
-    kept = counts.drop("docs").join(terms, ["lang", "term"])
+    kept = counts.drop("docs").join(terms, ["lang", "term"]).checkpoint(eager=True)
 
     langs = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("vocabulary"), F.sum("n_lang").alias("total_lang"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = texts.select("lang", "source").distinct().join(langs, "lang", "left").join(totals, ["lang", "source"], "left")
-    groups = groups.na.fill(0, ["vocabulary", "total", "total_lang"])
-    groups = groups.withColumn("unseen", F.when(F.col("vocabulary") > 0, _share("0", "total")).otherwise(1)).checkpoint(eager=True)
-    kept = kept.join(groups, ["lang", "source"]).withColumns({"p": _share("n", "total"), "q": _share("n_lang", "total_lang")})
-    return _source_pairs(kept, groups).unionByName(_top_terms(kept, top))
+    groups = groups.na.fill(0, ["vocabulary", "total", "total_lang"]).checkpoint(eager=True)
+    return _source_pairs(kept, groups).unionByName(_top_terms(kept, groups, top))
