@@ -22,7 +22,7 @@ from .batches import flatten, text_slices
 TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 SLICE_CHARS = 16_000_000
 #: Terms times sources that one task compares at once.
-BLOCK_CELLS = 2_000_000
+BLOCK_CELLS = 250_000
 
 
 def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

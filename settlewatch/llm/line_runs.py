@@ -6,6 +6,9 @@ line, then by its first two, four and more, each time by sorting pairs of earlie
 cluster. Suffixes that agree in their first lines form an interval of the array, and its first
 member in document order is the original.
 
+A document can repeat itself, and in a refrain the copies overlap their original. Inside one document
+the lines of originals therefore stay; only copies of an earlier document's text go as a whole.
+
 Only runs with ``min_words`` words or more count. Such a run is covered exactly by the shortest
 runs with that many words which begin at one of its lines or end at one. A shortest run has at
 most ``min_words`` lines, so a handful of doublings suffices however long documents are, and its
@@ -25,6 +28,9 @@ from ..session import checkpoint_dir
 from .batches import flatten, hash_strings, map_texts
 
 
+ORIGINAL, INNER, COPY = range(3)
+
+
 def _with_key(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """``documents`` with ``doc``, a hash of id and text; equal rows share it."""
     return documents.withColumn("doc", F.xxhash64(id_column, F.xxhash64(text_column)))
@@ -89,7 +95,10 @@ def _doubled(ranks: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated_runs(documents: DataFrame, kind: str, min_words: int) -> DataFrame:
-    """Runs whose lines all occur earlier in the same order: ``doc``, ``start``, ``size``.
+    """Repeated runs: ``doc``, ``start``, ``size`` and ``kind``.
+
+    ``kind`` is ORIGINAL for the first occurrence, INNER for a later one in the same document and COPY for one
+    in another document.
 
     Counts are written before they are joined, so that adaptive execution can split a very
     frequent line over several tasks.
@@ -111,7 +120,8 @@ def _repeated_runs(documents: DataFrame, kind: str, min_words: int) -> DataFrame
         named = named.join(head, ["doc", "start"]).join(tail, ["doc", "last"])
         original = named.groupBy(*interval).agg(F.min(place).alias("original"), F.count(F.lit(1)).alias("n"))
         original = original.filter("n > 1").drop("n").checkpoint(eager=True)
-        found.append(named.join(original, interval).filter(place > F.col("original")).select("doc", "start", "size"))
+        first = F.when(place == F.col("original"), ORIGINAL).when(F.col("doc") == F.col("original.doc"), INNER)
+        found.append(named.join(original, interval).select("doc", "start", "size", first.otherwise(COPY).alias("kind")))
         longer = runs.filter(F.col("size") >= 2 * length).select("doc").distinct()
         if longer.isEmpty():
             return reduce(DataFrame.union, found)
@@ -119,16 +129,21 @@ def _repeated_runs(documents: DataFrame, kind: str, min_words: int) -> DataFrame
         length *= 2
 
 
-def _without_runs(text: str, starts: np.ndarray, sizes: np.ndarray) -> str:
-    """``text`` without the given runs of lines with words, and without blank lines after them."""
+def _without_runs(text: str, runs: np.ndarray) -> tuple[str, int]:
+    """``text`` without its copied lines and the blank lines after them, and how many lines with words went.
+
+    ``runs`` has a row for each run: start and size in lines with words, and kind.
+    """
     lines = text.split("\n")
     filled = np.array([bool(s.strip()) for s in lines])
-    change = np.zeros(filled.sum() + 1, dtype=np.int64)
-    np.add.at(change, starts, 1)
-    np.add.at(change, starts + sizes, -1)
-    gone = np.cumsum(change) > 0
+    covered = np.zeros((3, filled.sum() + 1), dtype=np.int64)
+    starts, sizes, kinds = runs.T
+    np.add.at(covered, (kinds, starts), 1)
+    np.add.at(covered, (kinds, starts + sizes), -1)
+    original, inner, copy = np.cumsum(covered, axis=1) > 0
+    gone = copy | (inner & ~original)
     place = np.cumsum(filled) - 1
-    return "\n".join(s for s, p in zip(lines, place, strict=True) if p < 0 or not gone[p])
+    return "\n".join(s for s, p in zip(lines, place, strict=True) if p < 0 or not gone[p]), int(gone.sum())
 
 
 def drop_repeated_runs(
@@ -136,30 +151,33 @@ def drop_repeated_runs(
 ) -> DataFrame:
     """``documents`` without the later copies of line runs of ``min_words`` words or more.
 
-    All columns stay; ``text_column`` loses the repeated lines, and the new column
-    ``lines_dropped`` counts them (blank lines excluded). Documents are ordered by id, null ids
-    first, and the first one with a run keeps it. A text that loses every line becomes empty. Null
-    and empty texts stay as they are. Rows that are equal in id and text count as one document.
-    Lines compare without the blanks around them.
+    All columns stay; ``text_column`` loses the repeated lines, and the column ``lines_dropped`` counts them
+    (blank lines excluded); it replaces one of that name. Documents are ordered by id, null ids first, and the
+    first one with a run keeps it. A run that one document repeats, such as a refrain, stays there once, and
+    whole even where its copies overlap. A text that loses every line becomes empty. Null and empty texts stay
+    as they are. Rows that are equal in id and text count as one document. Lines compare without the blanks
+    around them.
     """
     checkpoint_dir(documents.sparkSession)
     kind = documents.schema[id_column].dataType.simpleString()
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     runs = _repeated_runs(_with_key(source, "id", "text").select("id", "doc", "text"), kind, min_words)
-    runs = runs.groupBy("doc").agg(F.collect_set(F.struct("start", "size")).alias("runs"))
-    runs = runs.select(F.col("doc").alias("_doc"), F.col("runs.start").alias("_starts"), F.col("runs.size").alias("_sizes"))
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series) -> pd.Series:
-        rows = zip(texts, starts, sizes, strict=True)
-        return pd.Series([None if t is None else _without_runs(t, a, n) for t, a, n in rows], dtype=object)
-
-    count = F.size(F.array_distinct(F.flatten(F.transform(
-        F.arrays_zip("_starts", "_sizes"), lambda r: F.sequence(r["_starts"], r["_starts"] + r["_sizes"] - 1)
-    ))))
-    affected = F.col("_doc").isNotNull()
-    joined = documents.join(runs, F.xxhash64(id_column, F.xxhash64(text_column)) == F.col("_doc"), "left")
-    joined = joined.withColumn("_cut", cut(F.when(affected, F.col(text_column)), "_starts", "_sizes"))
-    joined = joined.withColumn(text_column, F.when(affected, F.col("_cut")).otherwise(F.col(text_column)))
-    joined = joined.withColumn("lines_dropped", F.when(affected, count).otherwise(0))
-    return joined.drop("_doc", "_starts", "_sizes", "_cut")
+    copied = runs.groupBy("doc").agg(F.collect_set(F.struct("start", "size", "kind")).alias("runs"), F.max("kind").alias("last"))
+    copied = copied.filter(F.col("last") > ORIGINAL).select("doc", "runs.start", "runs.size", "runs.kind")
+
+    @F.pandas_udf("text string, dropped int")
+    def cut(texts: pd.Series, starts: pd.Series, sizes: pd.Series, kinds: pd.Series) -> pd.DataFrame:
+        rows = zip(texts, starts, sizes, kinds, strict=True)
+        found = [(None, 0) if t is None else _without_runs(t, np.column_stack(runs)) for t, *runs in rows]
+        return pd.DataFrame(found, columns=["text", "dropped"])
+
+    # The columns of ``documents`` travel in a struct, apart from those of the runs.
+    whole = documents.select(F.struct("*").alias("row"), F.xxhash64(id_column, F.xxhash64(text_column)).alias("doc"))
+    joined = whole.join(copied, "doc", "left")
+    text = F.col("row").getField(text_column)
+    affected = F.col("start").isNotNull()
+    joined = joined.withColumn("cut", cut(F.when(affected, text), "start", "size", "kind"))
+    columns = {c: F.col("row").getField(c) for c in documents.columns}
+    columns[text_column] = F.when(affected, F.col("cut.text")).otherwise(text)
+    columns["lines_dropped"] = F.when(affected, F.col("cut.dropped")).otherwise(0)
+    return joined.select(*(value.alias(name) for name, value in columns.items()))
