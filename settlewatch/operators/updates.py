@@ -80,8 +80,13 @@ def apply_overrides(ledger: DataFrame, latest: DataFrame, marker: str | None = N
         F.col("reviewed_by").alias("_o_by"),
         F.col("reviewed_at").alias("_o_at"),
     )
+    return _with_override(ledger.join(o, on="invoice_id", how="left"), ledger.columns, marker)
+
+
+def _with_override(joined: DataFrame, columns: list[str], marker: str | None = None) -> DataFrame:
+    """Ledger rows with the override in their ``_o_`` columns, where its category is the row's own."""
     hit = F.coalesce(F.col("_o_category") == F.col("issue_category"), F.lit(False))
-    joined = ledger.join(o, on="invoice_id", how="left").withColumn("_o_hit", hit)
+    joined = joined.withColumn("_o_hit", hit)
     changed = {
         "issue_owner": F.when(F.col("_o_hit"), F.col("_o_owner")).otherwise(F.col("issue_owner")),
         "review_remarks": F.when(F.col("_o_hit"), F.col("_o_remarks")).otherwise(
@@ -91,7 +96,45 @@ def apply_overrides(ledger: DataFrame, latest: DataFrame, marker: str | None = N
         "reviewed_at": F.when(F.col("_o_hit"), F.col("_o_at")).otherwise(F.col("reviewed_at")),
     }
     extra = [F.col("_o_hit").alias(marker)] if marker else []
-    return joined.select(*[changed[c].alias(c) if c in changed else c for c in ledger.columns], *extra)
+    return joined.select(*[changed[c].alias(c) if c in changed else c for c in columns], *extra)
+
+
+def override_choices(overrides: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Per invoice the latest override of each issue category, numbered by recency: ``_choices``.
+
+    The list holds at most one entry for each category that a ledger row can have.
+    """
+    known = overrides.where(F.col("invoice_id").isNotNull() & F.col("issue_category").isin(*config.categories))
+    for keys in (("invoice_id", "issue_category"), ("invoice_id",)):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*override_order()))
+        known = known.withColumn("_place", place)
+        if len(keys) > 1:
+            known = known.where("_place = 1")
+    choice = F.struct("_place", "issue_category", "owner_override", "review_remarks", "reviewed_by", "reviewed_at")
+    return known.groupBy("invoice_id").agg(F.collect_list(choice).alias("_choices"))
+
+
+def override_ledger(
+    ledger: DataFrame, overrides: DataFrame, config: Config = DEFAULT_CONFIG, marker: str | None = None
+) -> DataFrame:
+    """``apply_overrides`` with each invoice's latest applicable override, in one pass over ``ledger``.
+
+    The categories that an invoice's rows have are gathered beside the rows themselves, so the ledger is
+    not computed a second time to find them.
+    """
+    present = F.collect_set("issue_category").over(Window.partitionBy("invoice_id"))
+    joined = ledger.join(override_choices(overrides, config), on="invoice_id", how="left").withColumn("_present", present)
+    latest = F.array_min(F.filter("_choices", lambda c: F.array_contains("_present", c["issue_category"])))
+    fields = {
+        "_o_category": "issue_category",
+        "_o_owner": "owner_override",
+        "_o_remarks": "review_remarks",
+        "_o_by": "reviewed_by",
+        "_o_at": "reviewed_at",
+    }
+    joined = joined.withColumn("_latest", latest)
+    joined = joined.withColumns({name: F.col("_latest").getField(field) for name, field in fields.items()})
+    return _with_override(joined, ledger.columns, marker)
 
 
 def in_grace(days_col: str = "days_past_due", config: Config = DEFAULT_CONFIG):

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, Config
 from ..functions.canonical import canonical_spellings, canonicalize
-from ..operators.updates import apply_overrides, in_grace
+from ..operators.updates import in_grace, override_ledger
 from ..operators.validation import (
     feed_group_violations,
     invoice_key_violations,
@@ -41,7 +41,7 @@ def applied_overrides(
 ) -> DataFrame:
     """Ledger rows an override changed: owner before and after, and whether grace keeps them."""
     base = initial_ledger(sources, as_of, config).withColumn("owner_before", F.col("issue_owner"))
-    changed = apply_overrides(base, effective_overrides(sources, base), marker="_overridden")
+    changed = override_ledger(base, sources.review_overrides, config, marker="_overridden")
     return (
         changed.where(F.col("_overridden"))
         .select(

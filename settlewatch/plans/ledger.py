@@ -28,10 +28,10 @@ from ..operators.joins import accounting_lookup, correlate_feeds
 from ..operators.updates import (
     accounting_fields,
     applicable_overrides,
-    apply_overrides,
     drop_in_grace,
     enrich_accounting,
     latest_override,
+    override_ledger,
     reassign_owner,
 )
 from ..operators.validation import conform_ledger
@@ -129,8 +129,7 @@ def overridden_ledger(
     sources: Sources, as_of: _dt.date, config: Config = DEFAULT_CONFIG, marker: str | None = None
 ) -> DataFrame:
     """The ledger after overrides, before the grace-period delete."""
-    base = initial_ledger(sources, as_of, config)
-    return apply_overrides(base, effective_overrides(sources, base), marker=marker)
+    return override_ledger(initial_ledger(sources, as_of, config), sources.review_overrides, config, marker)
 
 
 def accounting_for(

@@ -72,3 +72,10 @@ def test_response_percentiles_are_combined_before_the_shuffle(spark, data_root):
     final, partial = text.find("percentiledisc(post_days"), text.find("partial_percentiledisc")
     exchange = text.find("Exchange hashpartitioning(carrier")
     assert 0 <= final < exchange < partial
+
+
+@pytest.mark.parametrize("name", ["issue_ledger", "summary_report", "apply_overrides"])
+def test_the_ledger_correlates_its_feeds_once(spark, data_root, name):
+    text = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
+    for feed in ("payment_requests", "post_confirmations", "close_confirmations"):
+        assert text.count(f"{feed}.parquet]") == 1, feed
