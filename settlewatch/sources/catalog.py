@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import STORED_SCHEMAS
 from ..session import state_root
-from .scan import conform_source, scan_source
+from .scan import scan_source
 
 
 def load_source_catalog(spark: SparkSession, source_dir: str, schema: str = "payments") -> DataFrame:
@@ -23,14 +23,16 @@ def load_source_catalog(spark: SparkSession, source_dir: str, schema: str = "pay
     sources = {name: scan_source(spark, source_dir, name) for name in STORED_SCHEMAS}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{schema}`")
     tables = {name: f"`{schema}`.`{name}`" for name in sources}
-    known = {name for name, table in tables.items() if spark.catalog.tableExists(table)}
-    for name in known:
-        conform_source(spark.table(tables[name]), STORED_SCHEMAS[name], tables[name])
-    folder = f"{state_root(spark)}/catalog/{schema}-{uuid.uuid4().hex}"
+    load = uuid.uuid4().hex
+    folder = f"{state_root(spark)}/catalog/{schema}-{load}"
     for name, source in sources.items():
         source.write.parquet(f"{folder}/{name}")
     for name, table in tables.items():
-        if name in known:
+        known = spark.catalog.tableExists(table)
+        if known and spark.table(table).dtypes != sources[name].dtypes:
+            spark.sql(f"ALTER TABLE {table} RENAME TO `{schema}`.`{name}_before_{load}`")
+            known = False
+        if known:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}/{name}'")
             spark.catalog.refreshTable(table)
         else:

@@ -68,6 +68,14 @@ def stored_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(location, name))
 
 
+def stored_path(spark: SparkSession, location: str, name: str) -> str:
+    """Where the files of table ``name`` lie: below a folder, or where a catalog schema keeps them."""
+    if "/" not in location and spark.catalog.databaseExists(location):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED `{location}`.`{name}`")
+        return details.where("col_name = 'Location'").head()["data_type"]
+    return table_path(location, name)
+
+
 def scan_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Every stored row of one source table with its declared column names and types.
 

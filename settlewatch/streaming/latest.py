@@ -7,6 +7,8 @@ stopped job resumes where it left off, and each batch's state write is replay-sa
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,8 @@ from ..config import DEFAULT_CONFIG, Config
 from ..functions.canonical import canonical_spellings, canonicalize
 from ..operators.latest import latest_per_key
 from ..schemas import FEED_GROUPS, SOURCE_SCHEMAS
-from ..sources.scan import conform_source, table_path
-from .snapshots import EpochSnapshots, default_state_dir
+from ..sources.scan import conform_source, stored_path, stored_table
+from .snapshots import EpochSnapshots, default_state_dir, file_system
 
 LATEST_ID_SCHEMA = T.StructType(
     [
@@ -28,24 +30,18 @@ LATEST_ID_SCHEMA = T.StructType(
 )
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p).isDirectory()
-
-
 def feed_stream(spark: SparkSession, source_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table read as a stream of appended Parquet files, with the stored schema.
 
     A table stored as a folder streams that folder's files; a table stored as one file streams
-    that file from its parent folder.
+    that file from its parent folder. Of a catalog schema the table's own folder is streamed.
     """
-    path = table_path(source_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    path = stored_path(spark, source_dir, name)
+    reader = spark.readStream.schema(stored_table(spark, source_dir, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _is_directory(spark, path):
+    fs, folder = file_system(spark, path)
+    if fs.getFileStatus(folder).isDirectory():
         return reader.parquet(path)
     parent, _, base = path.rpartition("/")
     return reader.option("pathGlobFilter", base).parquet(parent or "/")
@@ -87,7 +83,8 @@ def feed_group_ids(name: str, rows: DataFrame, config: Config = DEFAULT_CONFIG)
     )
 
 
-def _run(stream: DataFrame, handler, progress_dir: str) -> None:
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], progress_dir: str) -> None:
+    """Hand everything that a stream holds now to ``handler``, batch by batch, and keep the progress."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", progress_dir)
@@ -105,7 +102,7 @@ def run_latest_requests(
     Processes everything available now and stops; calling it again resumes from the stored
     progress, so rows already merged are not merged twice.
     """
-    root = state_dir or default_state_dir(spark, "latest_requests", source_dir)
+    root = state_dir or default_state_dir(spark, "latest_requests", stored_path(spark, source_dir, "payment_requests"))
     schema = SOURCE_SCHEMAS["payment_requests"]
     store = EpochSnapshots(spark, root + "/state", schema)
 
@@ -113,7 +110,7 @@ def run_latest_requests(
         rows = conform_source(batch, schema, "payment_requests")
         store.write(merge_latest_rows(store.before(epoch), rows, ["invoice_id"]), epoch)
 
-    _run(feed_stream(spark, source_dir, "payment_requests", max_files), upsert, root + "/progress")
+    run_available(feed_stream(spark, source_dir, "payment_requests", max_files), upsert, root + "/progress")
     return store.current()
 
 
@@ -125,7 +122,7 @@ def run_latest_message_ids(
     max_files: int | None = None,
 ) -> DataFrame:
     """Stream all three feeds into one stored table of latest ids per group; return it."""
-    root = state_dir or default_state_dir(spark, "latest_message_ids", source_dir)
+    root = state_dir or default_state_dir(spark, "latest_message_ids", stored_path(spark, source_dir, "payment_requests"))
     store = EpochSnapshots(spark, root + "/state", LATEST_ID_SCHEMA)
     streams = [
         feed_group_ids(
@@ -146,5 +143,5 @@ def run_latest_message_ids(
     def upsert(batch: DataFrame, epoch: int) -> None:
         store.write(merge_latest_ids(store.before(epoch), batch), epoch)
 
-    _run(stream, upsert, root + "/progress")
+    run_available(stream, upsert, root + "/progress")
     return store.current()

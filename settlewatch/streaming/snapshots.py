@@ -10,8 +10,10 @@ earlier batches of the same run are removed once two newer ones are committed.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import state_root
@@ -19,12 +21,63 @@ from ..session import state_root
 _PREFIX = "epoch="
 
 
+def file_system(spark: SparkSession, folder: str) -> tuple:
+    """The file system that holds ``folder``, and the folder as its path."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def default_state_dir(spark: SparkSession, job: str, *identity: str) -> str:
     """Stable shared folder for one job over one input, derived from the session settings."""
     digest = hashlib.sha1("\x00".join(identity).encode()).hexdigest()[:16]
     return f"{state_root(spark)}/settlewatch/{job}/{digest}"
 
 
+class BucketedTable:
+    """A keyed table in ``buckets`` parts, of which a micro-batch rewrites only those that it touches.
+
+    Batch ``n`` writes the new content of its buckets to ``<root>/epoch=<n>/bucket=<b>``. A bucket's current
+    content is its newest one in a committed batch, so replaying a batch changes nothing. The number of
+    buckets is part of the folder's name: another number starts another table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.spark, self.schema, self.buckets = spark, schema, buckets
+        self.root = f"{root.rstrip('/')}/buckets-{buckets}"
+        self.bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+    def _parts(self, before: int | None = None) -> dict[int, str]:
+        """The folder with each bucket's content, as it was before batch ``before`` (a listing of names only)."""
+        fs, root = file_system(self.spark, self.root)
+        found = {}
+        for epoch in sorted(fs.listStatus(root), key=lambda s: s.getPath().getName()) if fs.exists(root) else []:
+            path = epoch.getPath()
+            if not fs.exists(path.suffix("/_SUCCESS")) or before is not None and int(path.getName()[len(_PREFIX):]) >= before:
+                continue
+            for part in fs.listStatus(path):
+                name = part.getPath().getName()
+                if name.startswith("bucket="):
+                    found[int(name[len("bucket="):])] = part.getPath().toString()
+        return found
+
+    def _read(self, parts: list[str]) -> DataFrame:
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts)
+
+    def current(self) -> DataFrame:
+        """All rows of the newest committed content."""
+        return self._read(list(self._parts().values()))
+
+    def merge(self, batch: DataFrame, epoch: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Add ``batch`` to the buckets of its keys and store ``combine`` of their rows as batch ``epoch``."""
+        touched = [row["bucket"] for row in batch.select(self.bucket.alias("bucket")).distinct().collect()]
+        parts = self._parts(before=epoch)
+        stored = self._read([parts[b] for b in touched if b in parts])
+        merged = combine(stored.unionByName(batch)).withColumn("bucket", self.bucket)
+        merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{_PREFIX}{epoch:012d}")
+
+
 class EpochSnapshots:
     """One full snapshot of a table per committed micro-batch under ``root``."""
 
@@ -34,14 +87,9 @@ class EpochSnapshots:
         self.schema = schema
         self._written: list[int] = []
 
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
-
     def committed(self) -> list[int]:
         """Committed batch numbers, ascending (a listing of folder names only)."""
-        fs, root = self._fs()
+        fs, root = file_system(self.spark, self.root)
         if not fs.exists(root):
             return []
         out = []
@@ -85,7 +133,7 @@ class EpochSnapshots:
         stale = [e for e in self._written if e not in keep and e < min(keep, default=0)]
         if not stale:
             return
-        fs, _ = self._fs()
+        fs, _ = file_system(self.spark, self.root)
         jvm = self.spark.sparkContext._jvm
         for e in stale:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(e)), True)

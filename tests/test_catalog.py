@@ -17,6 +17,16 @@ def test_loaded_schema_stands_for_the_folder(spark, data_root):
     assert jobs.summary_report(spark, schema).collect() == jobs.summary_report(spark, folder).collect()
 
 
+def test_a_load_replaces_tables_of_other_columns(spark, data_root):
+    folder, schema = f"{data_root}/sf0.001", "older_payments"
+    spark.sql(f"CREATE DATABASE {schema}")
+    spark.sql(f"CREATE TABLE {schema}.invoices USING parquet AS SELECT 'kept' AS invoice_id")
+    loaded = {r.table_name: r.row_count for r in jobs.load_source_catalog(spark, folder, schema).collect()}
+    assert loaded["invoices"] == jobs.scan_source(spark, folder, "invoices").count()
+    old = [t.name for t in spark.catalog.listTables(schema) if t.name.startswith("invoices_before_")]
+    assert [r.invoice_id for name in old for r in spark.table(f"{schema}.{name}").collect()] == ["kept"]
+
+
 def test_unreadable_source_leaves_the_tables(spark, data_root, scratch_dir):
     folder, schema = f"{data_root}/sf0.001", "kept_payments"
     before = jobs.load_source_catalog(spark, folder, schema).collect()
