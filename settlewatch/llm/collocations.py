@@ -137,9 +137,9 @@ def collocations(
     """
     checkpoint_dir(documents.sparkSession)
     texts = documents.select(F.coalesce(lang_column, F.lit("und")).alias("lang"), as_bytes(text_column))
-    dealt, shards = deal(texts)
+    dealt, shards = deal(texts, alike="lang")
     reports = dealt.groupBy("shard").applyInArrow(lambda key, table: _report(key, table, shards), REPORT)
-    known = common_keys(reports, min_count)
+    known = common_keys(reports, min_count).drop("totals")
     stripes = dealt.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(_stripes, STRIPES)
     merged = stripes.groupBy("lang", "prefix", "next").agg(F.sum("count").alias("a"))
     merged = merged.filter((F.col("a") >= min_count) | (F.octet_length("prefix") == 0)).select(

@@ -22,11 +22,24 @@ def as_bytes(text_column: str) -> Column:
     return F.coalesce(F.col(text_column).cast("binary"), F.lit(b"")).alias("text")
 
 
-def deal(texts: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
-    """``texts`` with a column ``shard``, and the number of shards of about ``shard_bytes`` each."""
-    total = texts.agg(F.sum(F.octet_length("text"))).head()[0] or 0
-    shards = total // shard_bytes + 1
-    return texts.withColumn("shard", F.pmod(F.xxhash64(*texts.columns), F.lit(shards))), shards
+def deal(texts: DataFrame, shard_bytes: int = SHARD_BYTES, alike: str | None = None) -> tuple[DataFrame, int]:
+    """``texts`` with a column ``shard``, and the number of shards of about ``shard_bytes`` each.
+
+    Texts with one value of ``alike``, such as a language, get shards of their own if they hold a hundredth
+    of all bytes or more; there are at most a hundred such values. Their shards then hold fewer distinct keys.
+    """
+    sizes = texts.groupBy(alike or F.lit(0)).agg(F.sum(F.octet_length("text")).alias("size")).toDF("value", "size")
+    total = sizes.agg(F.sum("size")).head()[0] or 0
+    large = sizes.filter(F.col("size") * 100 >= total).collect() if alike and total else []
+    rest = total - sum(row["size"] for row in large)
+    shards = rest // shard_bytes + 1
+    part = F.xxhash64(*texts.columns)
+    shard = F.pmod(part, F.lit(shards))
+    for value, size in large:
+        own = size // shard_bytes + 1
+        shard = F.when(F.col(alike) == value, F.pmod(part, F.lit(own)) + shards).otherwise(shard)
+        shards += own
+    return texts.withColumn("shard", shard), shards
 
 
 def joined_bytes(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray]:

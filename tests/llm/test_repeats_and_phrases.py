@@ -18,7 +18,7 @@ def shard_bytes(request, monkeypatch):
     """One shard for all texts, and very small ones."""
     if request.param:
         for module in (repeated_bytes, collocations):
-            monkeypatch.setattr(module, "deal", lambda texts: shards.deal(texts, request.param))
+            monkeypatch.setattr(module, "deal", lambda texts, **kw: shards.deal(texts, request.param, **kw))
     return request.param
 
 
