@@ -28,7 +28,7 @@ def deal(texts: DataFrame, shard_bytes: int = SHARD_BYTES, alike: str | None = N
     Texts with one value of ``alike``, such as a language, get shards of their own if they hold a hundredth
     of all bytes or more; there are at most a hundred such values. Their shards then hold fewer distinct keys.
     """
-    sizes = texts.groupBy(alike or F.lit(0)).agg(F.sum(F.octet_length("text")).alias("size")).toDF("value", "size")
+    sizes = texts.groupBy(alike or F.lit("")).agg(F.sum(F.octet_length("text")).alias("size")).toDF("value", "size")
     total = sizes.agg(F.sum("size")).head()[0] or 0
     large = sizes.filter(F.col("size") * 100 >= total).collect() if alike and total else []
     rest = total - sum(row["size"] for row in large)
