@@ -23,6 +23,7 @@ from .operators import updates as _updates
 from .operators import validation as _validation
 from .plans import audits as _audits
 from .plans import follow_up as _follow_up
+from .plans import history as _history
 from .plans import ledger as _ledger
 from .plans import reports as _reports
 from .plans import response_times as _response_times
@@ -552,6 +553,35 @@ def unmatched_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return _follow_up.unmatched_messages(_sources(spark, source_dir))
 
 
+# --- history -----------------------------------------------------------------------------
+
+
+def backlog_history(spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE) -> DataFrame:
+    """Stuck invoices and amounts week by week over half a year, each week as known then."""
+    changes = _scan_source(spark, source_dir, "invoice_status_changes")
+    return _history.backlog_history(_sources(spark, source_dir), changes, _as_of_date(spark, as_of))
+
+
+def resolved_stuck_invoices(
+    spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """Invoices closed after being stuck: when, where they were stuck and how late they were."""
+    changes = _scan_source(spark, source_dir, "invoice_status_changes")
+    return _history.resolved_stuck_invoices(_sources(spark, source_dir), changes, _as_of_date(spark, as_of))
+
+
+def report_changes(
+    spark: SparkSession,
+    source_dir: str,
+    as_of: _dt.date | None = DEFAULT_REPORT_DATE,
+    since: _dt.date | None = None,
+) -> DataFrame:
+    """What changed among stuck invoices since an earlier day (default: a week before)."""
+    day = _as_of_date(spark, as_of)
+    changes = _scan_source(spark, source_dir, "invoice_status_changes")
+    return _history.report_changes(_sources(spark, source_dir), changes, day, since or day - _dt.timedelta(weeks=1))
+
+
 # --- incremental and streaming -----------------------------------------------------------
 
 
