@@ -48,22 +48,87 @@ ALLOWED = (
 
 
 SPANS = "array<struct<start:int,kind:int,end:int,match:string>>"
+#: Items scanned in one piece, and a position beyond any text.
+BLOCK = 256
+FAR = 2**31 - 1
+
+
+def _once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _before(values: Column, merge, zero: int) -> Column:
+    """For each item of an array of numbers, all items before it merged into one, starting from ``zero``.
+
+    Results are gathered in blocks: an array that grows item by item is copied at each step, which in texts
+    with many thousand matches would take time by the square of their number.
+    """
+
+    def scan(items: Column, first: Column) -> Column:
+        begin = F.struct(first.alias("at"), F.array().cast("array<int>").alias("seen"))
+
+        def step(state: Column, item: Column) -> Column:
+            seen = F.concat(state["seen"], F.array(state["at"]))
+            return F.struct(merge(state["at"], item).alias("at"), seen.alias("seen"))
+
+        return F.aggregate(items, begin, step, lambda state: state["seen"])
+
+    def scan_blocks(blocks: Column) -> Column:
+        merged = F.transform(blocks, lambda block: F.aggregate(block, F.lit(zero), merge))
+        return F.flatten(F.zip_with(blocks, scan(merged, F.lit(zero)), scan))
+
+    def split(items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+        return F.transform(firsts, lambda i: F.slice(items, i, BLOCK))
+
+    return _once(_once(values, split), scan_blocks)
 
 
 def _matches(text: Column, pattern: str, kind: str) -> Column:
     """All matches of ``pattern`` from left to right, as SPANS: start, place of the kind, end, match."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
-    pairs = F.zip_with(between, found, lambda b, m: F.struct(F.length(b).alias("gap"), m.alias("match")))
 
-    def step(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
+    def place(pair: Column, before: Column) -> Column:
+        start = before + pair["gap"]
         end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), pair["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), pair["match"].alias("match"))
+
+    def add_places(pairs: Column) -> Column:
+        lengths = F.transform(pairs, lambda p: p["gap"] + F.length(p["match"]))
+        return F.zip_with(pairs, _before(lengths, lambda a, b: a + b, 0), place)
+
+    def add_gaps(matches: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
+        return F.zip_with(between, matches, lambda b, m: F.struct(F.length(b).alias("gap"), m.alias("match")))
+
+    none = F.array().cast(SPANS)
+    return _once(found, lambda m: F.when(F.size(m) == 0, none).otherwise(_once(add_gaps(m), add_places)))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(pairs, begin, step, lambda state: state["spans"])
+
+def _apart(patterns: Column, candidates: Column) -> Column:
+    """The candidates that overlap no pattern span, found in order of start.
+
+    A candidate overlaps one if an earlier span reaches beyond its start or the next span starts before its end.
+    """
+    known = lambda span: span["kind"] < KINDS.index("entropy")
+    larger, smaller = lambda a, b: F.greatest(a, b), lambda a, b: F.least(a, b)
+
+    def pick(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: F.when(known(s), s["end"]).otherwise(F.lit(0)))
+        starts = F.transform(F.reverse(spans), lambda s: F.when(known(s), s["start"]).otherwise(F.lit(FAR)))
+        reached, following = _before(ends, larger, 0), F.reverse(_before(starts, smaller, FAR))
+        bounds = F.zip_with(reached, following, lambda r, f: F.struct(r.alias("reached"), f.alias("following")))
+        placed = F.zip_with(spans, bounds, lambda s, b: F.struct(s.alias("span"), b.alias("bounds")))
+        free = lambda p: (
+            ~known(p["span"])
+            & (p["bounds"]["reached"] <= p["span"]["start"])
+            & (p["bounds"]["following"] >= p["span"]["end"])
+        )
+        return F.transform(F.filter(placed, free), lambda p: p["span"])
+
+    alone = (F.size(patterns) == 0) | (F.size(candidates) == 0)
+    return F.when(alone, candidates).otherwise(_once(F.array_sort(F.concat(patterns, candidates)), pick))
 
 
 def window_entropy(match: Column, window: Column) -> Column:
@@ -73,9 +138,8 @@ def window_entropy(match: Column, window: Column) -> Column:
     ``c * log2(c)`` over all counts changes by those terms only. Characters outside ALPHABET count as one.
     """
     codes = F.transform(F.split(match, ""), lambda c: F.position(c, F.lit(ALPHABET)))
-    # As items of an array, codes and window are computed once and not again at each step.
-    known = F.array(F.struct(codes.alias("codes"), window.alias("window")))
-    return F.get(F.transform(known, lambda k: _highest_entropy(k["codes"], k["window"])), F.lit(0))
+    known = F.struct(codes.alias("codes"), window.alias("window"))
+    return _once(known, lambda k: _highest_entropy(k["codes"], k["window"]))
 
 
 def _highest_entropy(codes: Column, window: Column) -> Column:
@@ -121,7 +185,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
     ``patterns`` holds assigned passwords and keys, access keys and long hexadecimal strings;
     ``entropic`` holds further strings whose characters look random. ``kind`` is the place in KINDS.
     Positions are code points, the end is exclusive, and spans are in order of start, then kind.
-    Null and empty texts have none.
+    Null and empty texts have none. Repeated rows each give a row.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     assigned = F.filter(
@@ -134,11 +198,7 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
         _matches(text, CANDIDATE, "entropy").alias("candidates"),
     )
 
-    def apart(candidate: Column) -> Column:
-        overlaps = lambda s: (s["start"] < candidate["end"]) & (candidate["start"] < s["end"])
-        return ~F.exists("patterns", overlaps)
-
-    entropic = F.filter("candidates", lambda c: F.when(apart(c), _suspicious(c["match"])).otherwise(False))
+    entropic = F.filter(_apart(F.col("patterns"), F.col("candidates")), lambda c: _suspicious(c["match"]))
     return found.select(F.col("id").alias(id_column), "patterns", entropic.alias("entropic"))
 
 
