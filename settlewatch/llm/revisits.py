@@ -17,6 +17,8 @@ BODY_HEADERS = ("content-encoding", "content-length", "content-range", "content-
 #: Query parameters that name a visit, not a page.
 TRACKING = "utm_[a-z]+|gclid|fbclid|ref|sessionid|phpsessid"
 SPAN_SECONDS = 7 * 86_400
+#: What tells records apart.
+RECORD = ("record_id", "url", "captured_at")
 
 
 def canonical_url(url: Column) -> Column:
@@ -59,7 +61,8 @@ def _agree(old: Column, new: Column) -> Column:
 def resolve_revisits(records: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """One row per revisit record: the response that it stands for and the merged headers.
 
-    ``records`` has ``record_id`` (unique), ``record_type`` ('response' or 'revisit'), ``url``,
+    Records with the same id, url and time are copies, as when a file was loaded twice, and count as one.
+    ``records`` has ``record_id``, ``record_type`` ('response' or 'revisit'), ``url``,
     ``captured_at`` (timestamp), ``status`` and ``headers`` (map from header name to value); other
     columns are ignored. The result has record_id, url, captured_at, ``outcome``, ``response_id`` and
     ``headers``. ``outcome`` is 'resolved', 'changed' (the latest earlier response has other
@@ -80,7 +83,7 @@ def resolve_revisits(records: DataFrame, span_seconds: int = SPAN_SECONDS) -> Da
     ).withColumn("span", F.floor(F.col("at") / (span_seconds * 1_000_000)))
     full = (F.col("record_type") == "response") & (F.col("status") == 200)
     slim = slim.withColumn("response", F.when(full, F.struct("at", "record_id", "etag", "modified")))
-    slim = slim.checkpoint(eager=True)
+    slim = slim.dropDuplicates([*RECORD, "record_type"]).checkpoint(eager=True)
     known = slim.filter("page IS NOT NULL AND at IS NOT NULL")
 
     spans = Window.partitionBy("page").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
@@ -92,18 +95,22 @@ def resolve_revisits(records: DataFrame, span_seconds: int = SPAN_SECONDS) -> Da
     outcome = F.when(F.col("match").isNull(), "no response").when(
         _agree(F.col("match"), F.struct("etag", "modified")), "resolved"
     )
-    matched = matched.select("record_id", F.coalesce(outcome, F.lit("changed")).alias("outcome"), "match.record_id")
-    matched = matched.toDF("record_id", "outcome", "latest").withColumn(
-        "response_id", F.when(F.col("outcome") == "resolved", F.col("latest"))
+    resolved = F.when(F.col("outcome") == "resolved", F.col("match.record_id"))
+    matched = (
+        matched.withColumn("outcome", F.coalesce(outcome, F.lit("changed")))
+        .select(*(F.col(c).alias(f"of_{c}") for c in RECORD), "outcome", resolved.alias("response_id"))
+        .checkpoint(eager=True)
     )
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in RECORD]
     stored = records.filter(full).select(F.col("record_id").alias("response_id"), own.alias("stored"))
     return (
         records.filter("record_type = 'revisit'")
-        .select("record_id", "url", "captured_at", own.alias("answer"))
-        .join(matched.drop("latest").checkpoint(eager=True), "record_id", "left")
-        .join(stored, "response_id", "left")
+        .select(*RECORD, own.alias("answer"))
+        .dropDuplicates([*RECORD])
+        .join(matched, same, "left")
+        .join(stored.dropDuplicates(["response_id"]), "response_id", "left")
         .select(
-            "record_id", "url", "captured_at", F.coalesce("outcome", F.lit("no response")).alias("outcome"), "response_id",
+            *RECORD, F.coalesce("outcome", F.lit("no response")).alias("outcome"), "response_id",
             F.coalesce(merged_headers(F.col("stored"), F.col("answer")), "answer").alias("headers"),
         )
     )
