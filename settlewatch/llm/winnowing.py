@@ -92,13 +92,15 @@ def contamination(
         "version", F.xxhash64("text")
     )
     items = benchmark.selectExpr(f"CAST(`{item_column}` AS string) AS item", f"`{item_text_column}` AS text")
+    # Fingerprints carry this key, and each text is fetched once per document; equal keys only add a comparison.
+    items = items.distinct().withColumn("item_key", F.xxhash64("item", "text"))
 
     item_prints = _fingerprints(
-        items.withColumn("item_text", F.col("text")),
-        "item string, item_text string, prints array<bigint>",
+        items,
+        "item_key bigint, prints array<bigint>",
         lambda counts: [(n, counts >= n if n == window else counts == n) for n in range(1, window + 1)],
-        ["item", "item_text"],
-    ).select("item", "item_text", F.explode("prints").alias("print")).distinct()
+        ["item_key"],
+    ).select("item_key", F.explode("prints").alias("print")).distinct()
     shortest = _item_spans(items, window)
 
     doc_prints = _fingerprints(
@@ -109,8 +111,11 @@ def contamination(
     ).select("id", "version", F.explode("prints").alias("print"))
     candidates = (
         doc_prints.join(item_prints, "print")
+        .select("id", "version", "item_key")
+        .distinct()
+        .join(items.withColumnRenamed("text", "item_text"), "item_key")
         .groupBy("id", "version")
-        .agg(F.collect_set(F.struct("item", "item_text")).alias("found"))
+        .agg(F.collect_list(F.struct("item", "item_text")).alias("found"))
         .checkpoint(eager=True)
     )
     same = [F.col("d.id").eqNullSafe(F.col("c.id")), F.col("d.version") == F.col("c.version")]
