@@ -25,6 +25,7 @@ from .plans import audits as _audits
 from .plans import follow_up as _follow_up
 from .plans import history as _history
 from .plans import ledger as _ledger
+from .plans import money as _money
 from .plans import reports as _reports
 from .plans import response_times as _response_times
 from .plans import scope as _scope
@@ -553,6 +554,26 @@ def unmatched_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return _follow_up.unmatched_messages(_sources(spark, source_dir))
 
 
+# --- money -------------------------------------------------------------------------------
+
+
+def month_end_accruals(
+    spark: SparkSession, source_dir: str, as_of: _dt.date | None = DEFAULT_REPORT_DATE
+) -> DataFrame:
+    """What is still owed on open invoices per company code, business unit and currency."""
+    return _money.month_end_accruals(_sources(spark, source_dir), _as_of_date(spark, as_of))
+
+
+def double_billed_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices that a carrier seems to have billed twice, and how many of them were paid."""
+    return _money.double_billed_invoices(_sources(spark, source_dir))
+
+
+def reject_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of rejected payment requests, per reject reason."""
+    return _money.reject_outcomes(_sources(spark, source_dir))
+
+
 # --- history -----------------------------------------------------------------------------
 
 
