@@ -25,9 +25,9 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_vocabulary(path: str | None = None) -> bytes:
-    """A tokenizer file; by default the SentencePiece model in the folder that TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+def read_vocabulary(path: str | None = None, default: str = "piece_bpe_32k.model") -> bytes:
+    """A tokenizer file; without a path, the file ``default`` in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], default), "rb") as file:
         return file.read()
 
 
@@ -75,12 +75,15 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def tokenizer_fit(spark: SparkSession, source_dir: str, vocabulary: str | None = None) -> DataFrame:
+def tokenizer_fit(
+    spark: SparkSession, source_dir: str, vocabulary: str | None = None, byte_vocabulary: str | None = None
+) -> DataFrame:
     """Every document's word, symbol and repetition counts and whether to keep it.
 
-    Kept are documents that have 20 words, repeat at most 30% of them, and fit the vocabulary.
+    Kept are documents that have 20 words, repeat at most 30% of them, and fit both vocabularies.
     """
-    found = fertility_rules(read_table(spark, source_dir, "documents"), read_vocabulary(vocabulary))
+    vocabularies = read_vocabulary(vocabulary), read_vocabulary(byte_vocabulary, "byte_bpe_multi_50k.tiktoken")
+    found = fertility_rules(read_table(spark, source_dir, "documents"), *vocabularies, language_column="lang")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rated = found.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("fits"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

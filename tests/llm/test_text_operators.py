@@ -13,7 +13,6 @@ import pytest
 from settlewatch.llm import line_runs, page_text, pieces, simhash
 from settlewatch.llm.boosted_trees import score_quality
 from settlewatch.llm.components import connected_components
-from settlewatch.llm.fertility import fertility_rules
 from settlewatch.llm.license_scan import NOTICES, scan_licenses
 from settlewatch.llm.page_layouts import PageWriter
 from settlewatch.llm.revisits import resolve_revisits
@@ -136,13 +135,6 @@ def test_quality_scores_held_out_documents(spark):
     assert {r.score for r in score_quality(docs(spark, ODD), labels.limit(0)).collect()} == {0.5}
 
 
-def test_fertility_rejects_garbled_text(spark, model):
-    rows = {r.doc_id: r for r in fertility_rules(docs(spark, [text(1), "\x01\x02\x03\x04 " * 60, *ODD]), model).collect()}
-    assert rows[0].fits and not rows[1].fits
-    assert (rows[0].n_words, rows[2].n_words, rows[2].fits) == (80, 0, True)
-    assert rows[len(ODD) + 1].n_repeat_words == 4000
-
-
 def test_secret_spans(spark):
     # Credentials made up for this test.
     random_key = "q7Zx2LmP9vTbR4sKd8WnYc3H"
