@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from settlewatch.llm import collocations, divergence, jobs, repeated_bytes, shards
@@ -203,3 +205,28 @@ def test_divergence_equals_brute_force(spark, monkeypatch, cells):
     frame = spark.createDataFrame(rows, "text string, lang string, source string")
     assert sorted(map(tuple, divergence.source_divergence(frame).collect())) == divergences(rows)
     assert divergence.source_divergence(frame.limit(0)).count() == 0
+
+
+def test_only_repeated_text_is_sorted(monkeypatch):
+    """Two made-up segments of one anchor that share a passage: the text around it takes no part in the sort."""
+    made_up = np.random.default_rng(7)
+    shared, *rest = (made_up.integers(97, 123, n, dtype=np.uint8).tobytes() for n in (80, 2000, 2000, 2000, 2000))
+    texts = [rest[0] + shared + rest[1], rest[2] + shared + rest[3]]
+    table = pa.table({
+        "shard": [0, 1],
+        "hashes": [[11], [12]],
+        "sizes": [[len(t) - 49] for t in texts],
+        "first": [[1], [2]],
+        "last": [[1], [2]],
+        "text": texts,
+    })
+    sorted_sizes = []
+
+    def spy(symbols, length, order=repeated_bytes.suffix_order):
+        sorted_sizes.append(len(symbols))
+        return order(symbols, length)
+
+    monkeypatch.setattr(repeated_bytes, "suffix_order", spy)
+    found = repeated_bytes._find_repeats(table, 50).to_pylist()
+    assert found == [{"shard": 1, "hashes": [12], "skip": [2000], "sizes": [31], "first": [1]}]
+    assert sorted_sizes == [2 * (len(shared) + 1)]
