@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
@@ -230,3 +232,17 @@ def test_only_repeated_text_is_sorted(monkeypatch):
     found = repeated_bytes._find_repeats(table, 50).to_pylist()
     assert found == [{"shard": 1, "hashes": [12], "skip": [2000], "sizes": [31], "first": [1]}]
     assert sorted_sizes == [2 * (len(shared) + 1)]
+
+
+def test_terms_are_counted_in_little_memory():
+    """Eight million characters of made-up words take a small part of what all their words would as objects."""
+    made_up = random.Random(5)
+    words = ["".join(made_up.choices("abcdefghij", k=5)) for _ in range(2000)]
+    texts = [" ".join(made_up.choices(words, k=2000)) for _ in range(650)]
+    batch = pd.DataFrame({"lang": "en", "source": "web", "text": texts})
+    tracemalloc.start()
+    (counts,) = divergence._count_terms(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts["n"].sum() == 2000 * 650
+    assert peak < 40_000_000
