@@ -246,3 +246,16 @@ def test_terms_are_counted_in_little_memory():
     tracemalloc.stop()
     assert counts["n"].sum() == 2000 * 650
     assert peak < 40_000_000
+
+
+def test_stripes_travel_in_few_rows():
+    """Made-up text: a shard sends one row to each task that merges, however many phrases it holds."""
+    made_up = random.Random(6)
+    text = " ".join(made_up.choices("abcdefgh", k=20_000)).encode()
+    words = collocations.Words("en", [text])
+    packed = words.stripes(np.append(words.keys, words.pair_keys), 4)
+    assert len(packed) == 4
+    merged = collocations._merge(packed, 1)
+    counts = dict(zip(merged["phrase"].to_pylist(), merged["a"].to_pylist(), strict=True))
+    assert len(counts) == 8 + 64 + 512 + len(set(zip(*(text.split()[i:] for i in range(4)), strict=False))) + 1
+    assert sum(n for phrase, n in counts.items() if phrase.count(b" ") == 3) == 20_000 - 3
