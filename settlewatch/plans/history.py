@@ -28,6 +28,8 @@ from ..sources.scan import Sources
 INTERVAL = ("invoice_id", "known_from", "known_until")
 INVOICE_FIELDS = ("invoice_id", "carrier", "currency", "amount", "due_at")
 CLOSED_STATUS = "Closed"
+#: Invoices whose days and messages meet in one task, about.
+INVOICES_PER_TASK = 50_000
 
 
 def _day_after(time: str) -> Column:
@@ -45,7 +47,21 @@ def _presence(column: str) -> Column:
     return F.when(F.col(column).isNotNull(), F.lit(""))
 
 
-def message_intervals(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _tasks(invoices: DataFrame) -> int | None:
+    """How many tasks to deal invoices over, or None if the usual number will do.
+
+    A task sorts and sums up every message and day of its invoices, so its memory would grow with their number.
+    """
+    tasks = invoices.count() // INVOICES_PER_TASK + 1
+    return tasks if tasks > int(invoices.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
+
+
+def _dealt(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """``rows`` by invoice over ``tasks`` tasks, if given."""
+    return rows.repartition(tasks, "invoice_id") if tasks else rows
+
+
+def message_intervals(feed: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Messages that were the latest known of their ``keys`` group on some day, with the interval of these days.
 
     The latest is the one with the highest feed id among those created before the day began. Copies of one id
@@ -56,7 +72,7 @@ def message_intervals(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     higher_ids = (
         Window.partitionBy(*keys).orderBy(F.col("feed_id").desc()).rangeBetween(Window.unboundedPreceding, -1)
     )
-    ranged = daily.withColumn("known_until", F.min("known_from").over(higher_ids))
+    ranged = _dealt(daily, tasks).withColumn("known_until", F.min("known_from").over(higher_ids))
     return ranged.where(_holds(F.col("known_from")))
 
 
@@ -73,9 +89,9 @@ def open_intervals(changes: DataFrame, config: Config = DEFAULT_CONFIG) -> DataF
     return daily.withColumn("known_until", following).where(status == config.open_status).select(*INTERVAL)
 
 
-def _post_intervals(posts: DataFrame, config: Config) -> DataFrame:
+def _post_intervals(posts: DataFrame, config: Config, tasks: int | None) -> DataFrame:
     """Distinct 824A states of each invoice. A reject ends when any other result type is known."""
-    ranged = message_intervals(posts, ["invoice_id", "result_type"])
+    ranged = message_intervals(posts, ["invoice_id", "result_type"], tasks)
     rejected = F.coalesce(F.col("result_type") == config.reject, F.lit(False))
     overruled = F.min(F.when(~rejected, F.col("known_from"))).over(Window.partitionBy("invoice_id"))
     until = F.when(rejected, F.least("known_until", "_overruled")).otherwise(F.col("known_until"))
@@ -88,9 +104,9 @@ def _post_intervals(posts: DataFrame, config: Config) -> DataFrame:
     )
 
 
-def _close_intervals(closes: DataFrame, errors: DataFrame) -> DataFrame:
+def _close_intervals(closes: DataFrame, errors: DataFrame, tasks: int | None) -> DataFrame:
     """Distinct 824B states of each invoice: whether a file is there, and whether it has an error."""
-    ranged = message_intervals(closes, ["invoice_id", "check_number"])
+    ranged = message_intervals(closes, ["invoice_id", "check_number"], tasks)
     failed = errors.select("invoice_id", "file_name", _presence("error_message").alias("error_message")).distinct()
     return (
         attach_errors(ranged, failed)
@@ -112,15 +128,16 @@ def stuck_on(sources: Sources, days: DataFrame, config: Config = DEFAULT_CONFIG)
     ``days`` holds invoices (INVOICE_FIELDS) with days on which they were open and past due. Added are
     issue category and ages of the ledger rows that the stuck-invoice summary counts on that day, without overrides.
     """
-    requests = message_intervals(sources.payment_requests, ["invoice_id"])
+    tasks = _tasks(sources.invoices)
+    requests = message_intervals(sources.payment_requests, ["invoice_id"], tasks)
     requests = requests.select(*INTERVAL, F.to_date("file_created_at").alias("_forwarded_on")).distinct()
     aged = (
-        _as_known(days, requests, "inner")
+        _as_known(_dealt(days, tasks), requests, "inner")
         .withColumn("days_since_forwarded", F.datediff("report_day", "_forwarded_on"))
         .where(F.col("days_since_forwarded") > config.report_age_days)
     )
-    answered = _as_known(aged, _post_intervals(sources.post_confirmations, config), "left")
-    answered = _as_known(answered, _close_intervals(sources.close_confirmations, sources.payment_errors), "left")
+    answered = _as_known(aged, _post_intervals(sources.post_confirmations, config, tasks), "left")
+    answered = _as_known(answered, _close_intervals(sources.close_confirmations, sources.payment_errors, tasks), "left")
     states = [F.col(c) for c in ("post_file", "result_type", "close_file", "close_error")]
     rows = answered.select(
         *days.columns,

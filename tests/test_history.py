@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+import re
 from collections import defaultdict
 
 import pytest
@@ -147,3 +148,22 @@ def test_more_days_take_no_more_shuffles(spark, data_root):
         for n in (1, 52)
     ]
     assert plans[0].count("Exchange ") == plans[1].count("Exchange ") > 0
+
+
+def test_many_invoices_are_dealt_over_more_tasks(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    sources, changes = read_sources(spark, folder), scan_source(spark, folder, "invoice_status_changes")
+    expected = history.backlog_history(sources, changes, LAST).collect()
+    count = sources.invoices.count()
+    monkeypatch.setattr(history, "INVOICES_PER_TASK", count // 20)
+    tasks = count // (count // 20) + 1
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        frame = history.backlog_history(sources, changes, LAST)
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(str, frame.collect())) == sorted(map(str, expected))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    # The days, three kinds of messages, and the last of these again after their errors are attached.
+    assert len(re.findall(rf"Exchange hashpartitioning\(\w+#\d+, {tasks}\)", plan)) == 5
